@@ -20,9 +20,8 @@ from earshot.operators.minhash import minhash_signatures
 from earshot.operators.plays import listener_edges
 
 
-def _require(value: Column, ok: Column, anchor: str) -> Column:
-    message = F.lit(f"anchor artist not found: {anchor!r}")
-    return F.when(ok, value).otherwise(F.raise_error(message))
+def _missing_anchor(anchor: str) -> Column:
+    return F.raise_error(F.lit(f"anchor artist not found: {anchor!r}"))
 
 
 def jaccard_distance(shared: Column, n_a: Column, n_b: Column) -> Column:
@@ -40,13 +39,15 @@ def anchor_overlap(edges: DataFrame, anchor: str) -> DataFrame:
     splits skewed user partitions.
     """
     anchor_users = edges.where(F.col("artist") == F.lit(anchor)).select("user_id")
-    n_anchor = anchor_users.agg(F.count(F.lit(1))).scalar()
+    n = F.count(F.lit(1))
+    # The check runs inside the one-row subquery, which is evaluated once.
+    n_anchor = anchor_users.agg(F.when(n > 0, n).otherwise(_missing_anchor(anchor))).scalar()
     marked = edges.join(anchor_users.withColumn("_hit", F.lit(1)), "user_id", "left")
     per_artist = marked.groupBy("artist").agg(
         F.count("_hit").alias("shared"), F.count(F.lit(1)).alias("n_users")
     )
     return per_artist.select(
-        "artist", "shared", "n_users", _require(n_anchor, n_anchor > 0, anchor).alias("anchor_users")
+        "artist", "shared", "n_users", n_anchor.alias("anchor_users")
     )
 
 
@@ -73,10 +74,14 @@ def anchor_shared_listeners(listens: DataFrame, anchor: str) -> DataFrame:
 
 def minhash_to_signature(signatures: DataFrame, anchor: str) -> DataFrame:
     """``artist, matches, distance`` against the anchor's signature."""
-    anchor_sig = signatures.where(F.col("artist") == F.lit(anchor)).agg(F.first("signature")).scalar()
-    checked = _require(anchor_sig, anchor_sig.isNotNull(), anchor)
-    matches = matching_slots(F.col("signature"), checked)
-    return signatures.select("artist", matches.alias("matches")).withColumn(
+    anchor_sig = (
+        signatures.where(F.col("artist") == F.lit(anchor))
+        .agg(F.coalesce(F.first("signature"), _missing_anchor(anchor)))
+        .scalar()
+    )
+    with_anchor = signatures.select("artist", "signature", anchor_sig.alias("_anchor"))
+    matches = matching_slots(F.col("signature"), F.col("_anchor"))
+    return with_anchor.select("artist", matches.alias("matches")).withColumn(
         "distance", minhash_distance(F.col("matches"))
     )
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import minhash, plays, quality, similarity, words
+from earshot.operators import minhash, plays, quality, sets, similarity, words
+from earshot.sources import drops, saved
 from earshot.session import DEFAULT_ANCHOR
 from earshot.sources.tables import read_listens, read_table
 
@@ -207,3 +208,48 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent words."""
     return words.top_words(read_table(spark, tables_dir, "text_lines"), k)
+
+
+# -- saved lines and merges --------------------------------------------------
+
+
+def read_listener_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved set lines reloaded as artist and sorted user array."""
+    return saved.parse_set_lines(read_table(spark, tables_dir, "set_lines"))
+
+
+def set_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved set lines that cannot be reloaded."""
+    return saved.set_lines_quarantine(read_table(spark, tables_dir, "set_lines"))
+
+
+def read_signature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved signature lines reloaded as artist and 20-value array."""
+    return saved.parse_signature_lines(read_table(spark, tables_dir, "signature_lines"))
+
+
+def signature_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved signature lines that cannot be reloaded."""
+    return saved.signature_lines_quarantine(read_table(spark, tables_dir, "signature_lines"))
+
+
+def signatures_from_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signatures of the stored sets, unioned per artist."""
+    return minhash.signatures_from_sets(saved.parse_set_lines(read_table(spark, tables_dir, "set_lines")))
+
+
+def merge_listener_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored sets united with the play log's trimmed listeners."""
+    stored = saved.parse_set_lines(read_table(spark, tables_dir, "set_lines"))
+    return sets.merge_sets_with_plays(stored, _listens(spark, tables_dir))
+
+
+def merge_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored signatures folded with the play log's signatures."""
+    stored = saved.parse_signature_lines(read_table(spark, tables_dir, "signature_lines"))
+    return sets.merge_signatures_with_plays(stored, _listens(spark, tables_dir))
+
+
+def listen_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw drop lines that cannot be loaded or carry an unreadable time."""
+    return drops.drop_lines_quarantine(read_table(spark, tables_dir, "listen_lines"))

@@ -95,3 +95,18 @@ def invalid_drop_lines(lines: DataFrame) -> DataFrame:
         .where(F.col("_n") < MIN_FIELDS)
         .select("file", "line_no", F.lit("too_few_fields").alias("reason"), "line")
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the parsers above.
+DROP_FIELDS_DUCKDB = (
+    "string_split(regexp_replace(regexp_replace(line, '\\r$', ''), '\\t+$', ''), chr(9))"
+)
+VALID_TIMESTAMP_DUCKDB = (
+    "(regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z') "
+    "AND try_strptime({t}, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL)"
+)
+LISTEN_LINES_QUARANTINE_SQL = f"""
+SELECT file, line_no, CASE WHEN len(f) < 4 THEN 'too_few_fields' ELSE 'bad_timestamp' END AS reason, line
+FROM (SELECT file, line_no, line, {DROP_FIELDS_DUCKDB} AS f FROM listen_lines)
+WHERE len(f) < 4 OR NOT coalesce({VALID_TIMESTAMP_DUCKDB.format(t='f[2]')}, false)
+"""

@@ -88,3 +88,42 @@ def parse_signature_lines(lines: DataFrame) -> DataFrame:
 def signature_lines_quarantine(lines: DataFrame) -> DataFrame:
     """Signature lines that do not reload as 20-slot signatures, as stored."""
     return _signature_checked(lines).where(~F.col("_ok")).select("file", "line_no", "line")
+
+
+# Reference SQL (DuckDB, tables as views) for the parsers above.
+def _set_lines_sql() -> str:
+    from earshot.functions.javaish import JAVA_TRIM_DUCKDB
+
+    p = "'(?s)^\\((.*),\\[([^\\[\\]]*)\\]\\)$'"
+    trim = JAVA_TRIM_DUCKDB.format(u="x")
+    return f"""
+SELECT file, line_no, regexp_extract(line, {p}, 1) AS artist,
+       list_sort(list_distinct(list_filter(list_transform(string_split(regexp_extract(line, {p}, 2), ','),
+                                                          lambda x: {trim}), lambda x: x <> ''))) AS users
+FROM set_lines WHERE regexp_matches(line, {p})
+"""
+
+
+READ_LISTENER_SETS_SQL = f"SELECT file, line_no, artist, users, len(users)::BIGINT AS n_users FROM ({_set_lines_sql()})"
+SET_LINES_QUARANTINE_SQL = (
+    "SELECT file, line_no, line FROM set_lines WHERE NOT regexp_matches(line, '(?s)^\\((.*),\\[([^\\[\\]]*)\\]\\)$')"
+)
+
+_SIGNATURE_CHECK_SQL = """
+WITH p AS (SELECT file, line_no, line,
+                  CASE WHEN starts_with(line, '(') AND ends_with(line, ')') AND length(line) >= 2
+                       THEN string_split(substr(line, 2, length(line) - 2), ',') END AS parts
+           FROM signature_lines),
+q AS (SELECT *, len(parts) AS n,
+             CASE WHEN len(parts) >= 21 THEN list_transform(parts[len(parts) - 19:], lambda v: trim(v)) END AS vals
+      FROM p)
+SELECT *, coalesce(list_bool_and(list_transform(vals, lambda v: regexp_full_match(v, '[+-]?[0-9]+')
+                                                     AND TRY_CAST(v AS BIGINT) IS NOT NULL)), false) AS ok
+FROM q
+"""
+READ_SIGNATURE_LINES_SQL = f"""
+SELECT file, line_no, array_to_string(parts[1:n - 20], ',') AS artist,
+       list_transform(vals, lambda v: CAST(v AS BIGINT)) AS signature
+FROM ({_SIGNATURE_CHECK_SQL}) WHERE ok
+"""
+SIGNATURE_LINES_QUARANTINE_SQL = f"SELECT file, line_no, line FROM ({_SIGNATURE_CHECK_SQL}) WHERE NOT ok"
