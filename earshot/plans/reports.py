@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import minhash, plays, quality, sets, similarity, words
+from earshot.operators import centers, minhash, plays, quality, sets, similarity, words
 from earshot.sources import drops, saved
 from earshot.session import DEFAULT_ANCHOR
 from earshot.sources.tables import read_listens, read_table
@@ -253,3 +253,36 @@ def merge_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listen_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw drop lines that cannot be loaded or carry an unreadable time."""
     return drops.drop_lines_quarantine(read_table(spark, tables_dir, "listen_lines"))
+
+
+# -- cluster centers ---------------------------------------------------------
+
+
+def _center_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "center_lines")
+
+
+def read_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centers of every accepted center file, values as doubles."""
+    return centers.read_centers(_center_lines(spark, tables_dir))
+
+
+def center_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct keys of each accepted center file."""
+    return centers.center_keys(centers.read_centers(_center_lines(spark, tables_dir)))
+
+
+def lookup_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each member row with its center's values, null when absent."""
+    loaded = centers.read_centers(_center_lines(spark, tables_dir))
+    return centers.lookup_centers(read_table(spark, tables_dir, "center_members"), loaded)
+
+
+def upsert_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Center files applied in path order; the latest file holding a key wins."""
+    return centers.upsert_centers(centers.read_centers(_center_lines(spark, tables_dir)))
+
+
+def center_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per center file: whether it loads and why not."""
+    return centers.center_file_validation(_center_lines(spark, tables_dir))
