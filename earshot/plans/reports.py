@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import centers, minhash, plays, quality, sets, similarity, words
+from earshot.operators import centers, minhash, pairs, plays, quality, sets, similarity, words
 from earshot.sources import drops, saved
 from earshot.session import DEFAULT_ANCHOR
 from earshot.sources.tables import read_listens, read_table
@@ -286,3 +286,36 @@ def upsert_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def center_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per center file: whether it loads and why not."""
     return centers.center_file_validation(_center_lines(spark, tables_dir))
+
+
+# -- similar pairs -----------------------------------------------------------
+
+
+def all_pairs_jaccard(spark: SparkSession, tables_dir: str, limit: float = 0.85) -> DataFrame:
+    """All artist pairs below an exact distance (prefix-filtered similarity join)."""
+    return pairs.all_pairs_jaccard(_listens(spark, tables_dir), limit)
+
+
+def all_pairs_minhash(spark: SparkSession, tables_dir: str, limit: float = 0.65) -> DataFrame:
+    """All artist pairs within an estimated distance (exact banded candidates)."""
+    return pairs.all_pairs_minhash(_listens(spark, tables_dir), limit)
+
+
+def jaccard_for_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distance of every pair agreeing in at least 7 of 20 slots."""
+    return pairs.jaccard_for_pairs(_listens(spark, tables_dir), 7)
+
+
+def minhash_for_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MinHash estimate of every pair below exact distance 0.85."""
+    return pairs.minhash_for_pairs(_listens(spark, tables_dir), 0.85)
+
+
+def lsh_candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Very similar pairs found by banded LSH, with exact distances."""
+    return pairs.lsh_candidate_pairs(_listens(spark, tables_dir))
+
+
+def artist_similarity_components(spark: SparkSession, tables_dir: str, limit: float = 0.85) -> DataFrame:
+    """Connected components of artists linked below an exact distance."""
+    return pairs.artist_similarity_components(_listens(spark, tables_dir), limit)
