@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import centers, minhash, pairs, plays, quality, sets, similarity, words
+from earshot.operators import centers, minhash, pairs, plays, quality, sets, similarity, sketches, words
 from earshot.sources import drops, saved
 from earshot.session import DEFAULT_ANCHOR
 from earshot.sources.tables import read_listens, read_table
@@ -319,3 +319,21 @@ def lsh_candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def artist_similarity_components(spark: SparkSession, tables_dir: str, limit: float = 0.85) -> DataFrame:
     """Connected components of artists linked below an exact distance."""
     return pairs.artist_similarity_components(_listens(spark, tables_dir), limit)
+
+
+# -- sketches ----------------------------------------------------------------
+
+
+def approx_listener_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct listeners per artist (HyperLogLog++)."""
+    return sketches.approx_listener_counts(_listens(spark, tables_dir))
+
+
+def estimated_jaccard_to_anchor(spark: SparkSession, tables_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
+    """Estimated distance to the anchor from 128-slot MinHash sketches."""
+    return sketches.estimated_jaccard_to_anchor(_listens(spark, tables_dir), anchor)
+
+
+def approx_plays_per_user_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of plays per listener."""
+    return sketches.approx_plays_per_user_quantiles(_listens(spark, tables_dir))
