@@ -106,14 +106,54 @@ def _exact(pairs_with_overlap: DataFrame) -> Column:
     return jaccard_distance(F.col("shared"), F.col("n_a"), F.col("n_b"))
 
 
+def audience_classes(edges: DataFrame) -> DataFrame:
+    """``artist, _cid, n``: artists grouped by identical audience.
+
+    The audience is fingerprinted by its size and two independently seeded
+    64-bit XOR sums of user hashes, all plain partial aggregates, so no set
+    is materialized; the class id is the smallest name in the class.
+    """
+    fp = edges.groupBy("artist").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64(F.lit(1), "user_id")).alias("_f1"),
+        F.bit_xor(F.xxhash64(F.lit(2), "user_id")).alias("_f2"),
+    )
+    cid = fp.groupBy("n", "_f1", "_f2").agg(F.min("artist").alias("_cid"))
+    return fp.join(cid, ["n", "_f1", "_f2"]).select("artist", "_cid", "n")
+
+
+def class_pairs(edges: DataFrame, max_distance: float) -> tuple[DataFrame, DataFrame]:
+    """Audience classes, and pairs of class representatives below ``max_distance``."""
+    classes = audience_classes(edges)
+    reps = edges.join(classes.where(F.col("artist") == F.col("_cid")).select("artist"), "artist", "left_semi")
+    cand = prefix_candidates(reps, _similarity_floor(max_distance))
+    o = pair_overlaps(cand, reps)
+    scored = o.select("artist_a", "artist_b", "shared", _exact(o).alias("distance")).where(
+        (F.col("shared") > 0) & (F.col("distance") < F.lit(max_distance))
+    )
+    return classes, scored
+
+
 def all_pairs_jaccard_edges(edges: DataFrame, max_distance: float = 0.85) -> DataFrame:
-    """Pairs of artists sharing a listener at exact distance below ``max_distance``."""
-    cand = prefix_candidates(edges, _similarity_floor(max_distance))
-    o = pair_overlaps(cand, edges)
-    return (
-        o.select("artist_a", "artist_b", "shared", _exact(o).alias("distance"))
-        .where((F.col("shared") > 0) & (F.col("distance") < F.lit(max_distance)))
+    """Pairs of artists sharing a listener at exact distance below ``max_distance``.
+
+    The similarity join runs over one representative per class of identical
+    audiences; class pairs are then expanded to artist pairs, and pairs
+    inside a class are added at distance 0.0.
+    """
+    classes, scored = class_pairs(edges, max_distance)
+    ma = classes.select(F.col("artist").alias("_x"), F.col("_cid").alias("artist_a"))
+    mb = classes.select(F.col("artist").alias("_y"), F.col("_cid").alias("artist_b"))
+    across = scored.join(ma, "artist_a").join(mb, "artist_b").select(
+        F.least("_x", "_y").alias("artist_a"), F.greatest("_x", "_y").alias("artist_b"), "shared", "distance"
+    )
+    inside = (
+        classes.select(F.col("artist").alias("artist_a"), "_cid", "n")
+        .join(classes.select(F.col("artist").alias("artist_b"), "_cid"), "_cid")
+        .where((F.col("artist_a") < F.col("artist_b")) & (F.col("n") > 0) & (F.lit(0.0) < F.lit(max_distance)))
+        .select("artist_a", "artist_b", F.col("n").alias("shared"), F.lit(0.0).alias("distance"))
     )
+    return across.unionByName(inside)
 
 
 def all_pairs_jaccard(listens: DataFrame, max_distance: float = 0.85) -> DataFrame:
@@ -160,13 +200,35 @@ def _attach_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
 
 
 def all_pairs_minhash_signatures(signatures: DataFrame, max_distance: float = 0.65) -> DataFrame:
-    """Pairs whose signatures agree in enough slots to be within ``max_distance``."""
+    """Pairs whose signatures agree in enough slots to be within ``max_distance``.
+
+    Artists with identical signatures form a class keyed by its smallest
+    name; the band join runs over distinct signatures only, and class pairs
+    are then expanded to artist pairs (every such pair is a result, as is
+    every pair inside a class, at 20 matches).
+    """
     m = _min_matches(max_distance)
-    cand = _attach_signatures(signature_candidates(signatures, m), signatures)
-    scored = cand.select("artist_a", "artist_b", matching_slots(F.col("_sa"), F.col("_sb")).alias("matches"))
-    return scored.withColumn("distance", minhash_distance(F.col("matches"))).where(
-        F.col("distance") <= F.lit(max_distance)
+    members = signatures.select("artist", "signature").withColumn(
+        "_cid", F.min("artist").over(Window.partitionBy("signature"))
     )
+    distinct_sigs = members.where(F.col("artist") == F.col("_cid")).select("artist", "signature")
+    cand = _attach_signatures(signature_candidates(distinct_sigs, m), distinct_sigs)
+    scored = cand.select("artist_a", "artist_b", matching_slots(F.col("_sa"), F.col("_sb")).alias("matches")).where(
+        minhash_distance(F.col("matches")) <= F.lit(max_distance)
+    )
+    ma = members.select(F.col("artist").alias("_x"), F.col("_cid").alias("artist_a"))
+    mb = members.select(F.col("artist").alias("_y"), F.col("_cid").alias("artist_b"))
+    across = scored.join(ma, "artist_a").join(mb, "artist_b").select(
+        F.least("_x", "_y").alias("artist_a"), F.greatest("_x", "_y").alias("artist_b"), "matches"
+    )
+    inside = (
+        members.select(F.col("artist").alias("artist_a"), "_cid")
+        .join(members.select(F.col("artist").alias("artist_b"), "_cid"), "_cid")
+        .where(F.col("artist_a") < F.col("artist_b"))
+        .select("artist_a", "artist_b", F.lit(NUM_SLOTS).alias("matches"))
+    )
+    both = across.unionByName(inside)
+    return both.withColumn("distance", minhash_distance(F.col("matches")))
 
 
 def all_pairs_minhash(listens: DataFrame, max_distance: float = 0.65) -> DataFrame:
@@ -228,11 +290,14 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 6
     takes, for every node, the smallest label among itself and its
     neighbours, then jumps each label to its own label; labels only
     decrease, so the loop stops when a round changes nothing.  The labels
-    are checkpointed each round so the plan does not grow.
+    are checkpointed each round so the plan does not grow, and the links are
+    checkpointed once up front so no round recomputes them.
     """
     checkpoint_root(nodes.sparkSession)
     und = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
+    # Materialize the links once; every round joins them again.
+    und = und.checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
         via = und.join(labels.select(F.col("node").alias("src"), F.col("label").alias("_nl")), "src").groupBy("dst").agg(
             F.min("_nl").alias("_m")
@@ -254,13 +319,21 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 6
 
 
 def artist_similarity_components(listens: DataFrame, max_distance: float = 0.85) -> DataFrame:
-    """``artist, component, size``: components of the exact-distance links."""
+    """``artist, component, size``: components of the exact-distance links.
+
+    Artists with identical audiences are at distance 0.0 and always linked,
+    so the components are computed over one representative per class (its
+    smallest name) and the class pairs only; members inherit their class's
+    component, which is the smallest name in the component.
+    """
     edges = listener_edges(listens)
-    links = all_pairs_jaccard_edges(edges, max_distance).select(F.col("artist_a").alias("src"), F.col("artist_b").alias("dst"))
-    nodes = edges.select(F.col("artist").alias("node")).distinct()
+    classes, scored = class_pairs(edges, max_distance)
+    links = scored.select(F.col("artist_a").alias("src"), F.col("artist_b").alias("dst"))
+    nodes = classes.select(F.col("_cid").alias("node")).distinct()
     cc = connected_components(nodes, links)
-    sizes = cc.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return cc.join(sizes, "component").select(F.col("node").alias("artist"), "component", "size")
+    members = classes.join(cc.withColumnRenamed("node", "_cid"), "_cid").select("artist", "component")
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return members.join(sizes, "component").select("artist", "component", "size")
 
 
 # Reference SQL (DuckDB, tables as views): brute-force pair enumeration.
