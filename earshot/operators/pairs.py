@@ -336,6 +336,55 @@ def artist_similarity_components(listens: DataFrame, max_distance: float = 0.85)
     return members.join(sizes, "component").select("artist", "component", "size")
 
 
+def _directed(pairs_df: DataFrame) -> DataFrame:
+    a = pairs_df.select(F.col("artist_a").alias("artist"), F.col("artist_b").alias("neighbor"), "distance")
+    b = pairs_df.select(F.col("artist_b").alias("artist"), F.col("artist_a").alias("neighbor"), "distance")
+    return a.unionByName(b)
+
+
+def _ranked(directed: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("artist").orderBy(F.col("distance").asc(), F.col("neighbor").asc())
+    return (
+        directed.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= k)
+        .select("artist", "rank", "neighbor", "distance")
+    )
+
+
+def top_similar_artists(listens: DataFrame, k: int = 10, floors: tuple[float, ...] = (0.5, 0.2, 0.05)) -> DataFrame:
+    """For each artist, its ``k`` nearest artists among those sharing a listener.
+
+    Exact, in rounds: the prefix-filtered join at similarity floor ``t``
+    finds every partner nearer than ``1 - t``; an artist with at least ``k``
+    of them is finished, because every partner not found is farther away.
+    Only artists left after the last floor get a scan of all partners
+    sharing a listener.  Ties go to the neighbor first in code-point order.
+    """
+    checkpoint_root(listens.sparkSession)
+    edges = listener_edges(listens)
+    done = None
+    parts = []
+    for t in floors:
+        found = _directed(all_pairs_jaccard_edges(edges, 1.0 - t + _EPS))
+        if done is not None:
+            found = found.join(done, "artist", "left_anti")
+        enough = found.groupBy("artist").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= k).select("artist")
+        enough = enough.checkpoint()
+        parts.append(_ranked(found.join(enough, "artist", "left_semi"), k))
+        done = enough if done is None else done.unionByName(enough)
+    rest = edges.join(done, "artist", "left_anti") if done is not None else edges
+    left = rest.select(F.col("artist").alias("artist_a"), "user_id")
+    right = edges.select(F.col("artist").alias("artist_b"), "user_id")
+    partners = left.join(right, "user_id").where(F.col("artist_a") != F.col("artist_b")).select("artist_a", "artist_b").distinct()
+    o = pair_overlaps(_with_sizes(partners, edges), edges)
+    last = o.select(F.col("artist_a").alias("artist"), F.col("artist_b").alias("neighbor"), _exact(o).alias("distance"))
+    parts.append(_ranked(last, k))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # Reference SQL (DuckDB, tables as views): brute-force pair enumeration.
 _PAIR_OVERLAP_SQL = """
 WITH e AS (SELECT DISTINCT artist, user_id FROM listens WHERE artist IS NOT NULL),

@@ -311,6 +311,11 @@ def minhash_for_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.minhash_for_pairs(_listens(spark, tables_dir), 0.85)
 
 
+def top_similar_artists(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each artist's k nearest artists among those sharing a listener."""
+    return pairs.top_similar_artists(_listens(spark, tables_dir), k)
+
+
 def lsh_candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Very similar pairs found by banded LSH, with exact distances."""
     return pairs.lsh_candidate_pairs(_listens(spark, tables_dir))

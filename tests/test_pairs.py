@@ -88,3 +88,19 @@ def test_connected_components_match_union_find(spark):
     want = {a: (min(g), len(g)) for g in groups.values() for a in g}
     got = {r[0]: (r[1], r[2]) for r in pairs.artist_similarity_components(log, 0.6).collect()}
     assert got == want
+
+
+def test_top_similar_matches_brute_force(spark):
+    log = _random_log(spark, seed=11)
+    sets = _sets(log)
+    want = {}
+    for a in sets:
+        cands = []
+        for b in sets:
+            s = len(sets[a] & sets[b])
+            if b != a and s:
+                cands.append((1.0 - s / len(sets[a] | sets[b]), b))
+        for r, (d, b) in enumerate(sorted(cands)[:3], start=1):
+            want[(a, r)] = (b, d)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in pairs.top_similar_artists(log, 3).collect()}
+    assert got == want
