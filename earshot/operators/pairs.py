@@ -208,9 +208,9 @@ def all_pairs_minhash_signatures(signatures: DataFrame, max_distance: float = 0.
     every pair inside a class, at 20 matches).
     """
     m = _min_matches(max_distance)
-    members = signatures.select("artist", "signature").withColumn(
-        "_cid", F.min("artist").over(Window.partitionBy("signature"))
-    )
+    sig = signatures.select("artist", "signature")
+    cids = sig.groupBy("signature").agg(F.min("artist").alias("_cid"))
+    members = sig.join(cids, "signature")
     distinct_sigs = members.where(F.col("artist") == F.col("_cid")).select("artist", "signature")
     cand = _attach_signatures(signature_candidates(distinct_sigs, m), distinct_sigs)
     scored = cand.select("artist_a", "artist_b", matching_slots(F.col("_sa"), F.col("_sb")).alias("matches")).where(
