@@ -7,10 +7,13 @@ without carrying the texts themselves.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination
+from earshot.llm import decontamination, packing
+from earshot.llm.textbuf import written
 from earshot.sources.tables import read_table
 
 
@@ -27,3 +30,16 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document's ids lies in the training sequences."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """:func:`packed_documents` for a DataFrame of documents."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(documents, tokenizer)
+    pieces = written(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
+    return packing.pack_pieces(pieces)

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 
 from earshot.session import new_output_dir
 
-# Bytes of text that one NumPy step works on; a longer text is a step of its own.
-STEP_BYTES = 1 << 20
+# Bytes of text that one NumPy step works on, so that its arrays stay in the processor's cache; a longer
+# text is a step of its own.
+STEP_BYTES = 1 << 18
 
 # A-Z to a-z, every other byte to itself.
 LOWER = np.arange(256, dtype=np.uint8)
