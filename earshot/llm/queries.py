@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination, packing
+from earshot.llm import decontamination, language, packing
 from earshot.llm.textbuf import written
 from earshot.sources.tables import read_table
 
@@ -43,3 +43,17 @@ def pack_documents(documents: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(documents, tokenizer)
     pieces = written(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
     return packing.pack_pieces(pieces)
+
+
+def _remainder(divisor: int) -> Column:
+    """The fold of a document: its id's checksum modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = _remainder(3) == 1
+    model = language.learn_languages(documents.where(~held_out))
+    predicted = language.predict_language(documents.select("doc_id", "text"), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
