@@ -283,13 +283,13 @@ def lsh_candidate_pairs(
     )
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``node, component`` where component is the smallest node of its component.
 
     ``nodes`` has a ``node`` column; ``links`` has ``src, dst``.  Each round
     takes, for every node, the smallest label among itself and its
     neighbours, then jumps each label to its own label; labels only
-    decrease, so the loop stops when a round changes nothing.  The labels
+    decrease, so the loop ends when a round changes nothing.  The labels
     are checkpointed each round so the plan does not grow, and the links are
     checkpointed once up front so no round recomputes them.
     """
@@ -298,23 +298,21 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 6
     # Materialize the links once; every round joins them again.
     und = und.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    moved = True
+    while moved:
         via = und.join(labels.select(F.col("node").alias("src"), F.col("label").alias("_nl")), "src").groupBy("dst").agg(
             F.min("_nl").alias("_m")
         )
         step = labels.join(via.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("_m", "label")).alias("label")
+            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_m", "label")).alias("label")
         )
-        jumped = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_j")), "label", "left").select(
-            "node", F.least("label", F.coalesce("_j", "label")).alias("label")
+        parents = step.select(F.col("node").alias("label"), F.col("label").alias("_j"))
+        jumped = step.join(parents, "label", "left").select(
+            "node", "_old", F.least("label", F.coalesce("_j", "label")).alias("label")
         )
         jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge; raise max_rounds")
+        moved = not jumped.where(F.col("label") != F.col("_old")).isEmpty()
+        labels = jumped.select("node", "label")
     return labels.select("node", F.col("label").alias("component"))
 
 
