@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination, language, packing
+from earshot.llm import decontamination, language, packing, simhash
 from earshot.llm.textbuf import written
 from earshot.sources.tables import read_table
 
@@ -57,3 +57,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.learn_languages(documents.where(~held_out))
     predicted = language.predict_language(documents.select("doc_id", "text"), model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and the smallest document of its group of near duplicates."""
+    groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
