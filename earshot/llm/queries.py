@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination, language, packing, simhash
+from earshot.llm import decontamination, language, lines, packing, simhash
 from earshot.llm.textbuf import written
 from earshot.sources.tables import read_table
 
@@ -63,3 +63,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest document of its group of near duplicates."""
     groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def site_specific_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the lines that many sites share, and how many lines went."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return lines.remove_spread_lines(documents, removed="removed_lines").select("doc_id", "removed_lines", "text")
