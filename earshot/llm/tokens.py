@@ -84,7 +84,7 @@ class ChunkTokenizer:
         """``(ids, offsets)``: the ids of all texts and where each text's ids begin and end."""
         split = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = split.flatten().dictionary_encode()
-        chunks = coded.dictionary.to_pylist()
+        chunks = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [c for c in chunks if c not in self.known]
         if len(self.known) + len(new) > REMEMBERED_CHUNKS:
             self._forget()
