@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination, language, lines, packing, simhash
+from earshot.llm import chat, decontamination, language, lines, packing, quality, simhash, sites, topk, toxicity
+from earshot.llm.linear import fold
 from earshot.llm.textbuf import written
 from earshot.sources.tables import read_table
 
@@ -45,15 +46,10 @@ def pack_documents(documents: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces)
 
 
-def _remainder(divisor: int) -> Column:
-    """The fold of a document: its id's checksum modulo ``divisor``."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
-
-
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones."""
     documents = read_table(spark, tables_dir, "documents")
-    held_out = _remainder(3) == 1
+    held_out = fold(3) == 1
     model = language.learn_languages(documents.where(~held_out))
     predicted = language.predict_language(documents.select("doc_id", "text"), model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -69,3 +65,38 @@ def site_specific_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the lines that many sites share, and how many lines went."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return lines.remove_spread_lines(documents, removed="removed_lines").select("doc_id", "removed_lines", "text")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in characters."""
+    texts = sites.extract_main_text(read_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = fold(5) == 0
+    model = toxicity.learn_toxicity(documents, labels.where(~held_out))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's expected quality grade and whether it likely reaches the best grade."""
+    documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = fold(5) == 0
+    model = quality.learn_quality(documents, labels.where(~held_out))
+    graded = quality.grade_quality(documents, model)
+    return graded.select("doc_id", held_out.alias("held_out"), "expected_grade", "p_wanted", (F.col("p_wanted") >= 0.5).alias("selected"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, by inner product."""
+    vectors = topk.whole_vectors(read_table(spark, tables_dir, "embeddings"))
+    return topk.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Turns, learnt text and length of every conversation, read back from its formatted text."""
+    return chat.conversation_digests(chat.format_conversations(conversations))
