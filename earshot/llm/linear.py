@@ -6,6 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Parts in which a label's documents are ordered before the first ones are picked.
+_SHARES = 200
+
 
 def gram_buckets(body: np.ndarray, offsets: np.ndarray, size: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """``(last byte, bucket)`` of every run of ``size`` bytes that lies in one text; at most 8 bytes."""
@@ -31,9 +34,11 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, each: in
     """
     rated = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label is not null")
     rated = rated.groupBy("doc_id").agg(F.max("label").alias("label"))
-    pick = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    # At most ``each`` ids for every label value.
-    chosen = F.broadcast(rated.withColumn("_nth", F.row_number().over(pick)).where(F.col("_nth") <= each).drop("_nth"))
+    rated = rated.withColumn("_share", F.pmod(F.xxhash64("doc_id"), F.lit(_SHARES)))
+    for keys in (["label", "_share"], ["label"]):  # first in shares, so that no task orders all ids of a label
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy(F.hash("doc_id"), "doc_id"))
+        rated = rated.withColumn("_nth", nth).where(F.col("_nth") <= each)
+    chosen = F.broadcast(rated.select("doc_id", "label"))  # at most ``each`` ids for every label value
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
 
