@@ -75,7 +75,7 @@ def quantize_centers(centers: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables as views) for the operators above.
-_NUMBER_RE2 = "' *[+-]?(?:NaN|Infinity|[0-9]+\\.?[0-9]*(?:[eE][+-]?[0-9]+)?|\\.[0-9]+(?:[eE][+-]?[0-9]+)?) *'"
+_NUMBER_RE2 = "' *(?:NaN|-?Infinity|[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *'"
 CENTER_FILE_VALIDATION_SQL = f"""
 WITH h AS (SELECT file, len(string_split(line, ',')) AS hn FROM center_lines WHERE line_no = 1),
 b AS (SELECT c.file, string_split(c.line, ',') AS f, h.hn FROM center_lines c JOIN h USING (file) WHERE c.line_no <> 1),

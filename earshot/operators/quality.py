@@ -37,25 +37,13 @@ def duplicate_plays(listens: DataFrame) -> DataFrame:
     )
 
 
-def _epoch_micros(text: str) -> int:
-    dt = datetime.fromisoformat(text.replace("Z", "+00:00"))
-    if dt.tzinfo is None:
-        dt = dt.replace(tzinfo=timezone.utc)
-    delta = dt - datetime(1970, 1, 1, tzinfo=timezone.utc)
-    return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
 def implausible_timestamps(
     listens: DataFrame, lo: str = "2000-01-01T00:00:00Z", hi: str = "2009-06-20T00:00:00Z"
 ) -> DataFrame:
     """Rows whose played_at is missing, before ``lo`` or at/after ``hi``."""
-    us = F.unix_micros(F.col("played_at"))
-    reason = (
-        F.when(F.col("played_at").isNull(), F.lit("missing"))
-        .when(us < F.lit(_epoch_micros(lo)), F.lit("too_early"))
-        .when(us >= F.lit(_epoch_micros(hi)), F.lit("too_late"))
-    )
-    return listens.select(*LISTEN_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    at, first, end = F.col("played_at"), F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")
+    reason = F.when(at.isNull(), F.lit("missing")).when(at < first, F.lit("too_early")).otherwise(F.lit("too_late"))
+    return listens.where(at.isNull() | (at < first) | (at >= end)).select(*LISTEN_COLUMNS, reason.alias("reason"))
 
 
 def artist_id_name_conflicts(listens: DataFrame) -> DataFrame:

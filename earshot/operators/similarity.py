@@ -46,9 +46,8 @@ def anchor_overlap(edges: DataFrame, anchor: str) -> DataFrame:
     per_artist = marked.groupBy("artist").agg(
         F.count("_hit").alias("shared"), F.count(F.lit(1)).alias("n_users")
     )
-    return per_artist.select(
-        "artist", "shared", "n_users", n_anchor.alias("anchor_users")
-    )
+    # The condition keeps the check alive where no one reads ``anchor_users``.
+    return per_artist.where(n_anchor > 0).select("artist", "shared", "n_users", n_anchor.alias("anchor_users"))
 
 
 def jaccard_to_anchor(listens: DataFrame, anchor: str) -> DataFrame:
@@ -79,7 +78,7 @@ def minhash_to_signature(signatures: DataFrame, anchor: str) -> DataFrame:
         .agg(F.coalesce(F.first("signature"), _missing_anchor(anchor)))
         .scalar()
     )
-    with_anchor = signatures.select("artist", "signature", anchor_sig.alias("_anchor"))
+    with_anchor = signatures.where(F.size(anchor_sig) > 0).select("artist", "signature", anchor_sig.alias("_anchor"))
     matches = matching_slots(F.col("signature"), F.col("_anchor"))
     return with_anchor.select("artist", matches.alias("matches")).withColumn(
         "distance", minhash_distance(F.col("matches"))

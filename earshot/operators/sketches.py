@@ -1,7 +1,7 @@
 """Approximate answers from fixed-size sketches.
 
-* Distinct listeners per artist: HyperLogLog++ (``approx_count_distinct``),
-  a few kilobytes of state per artist whatever its audience.
+* Distinct listeners per artist: a HyperLogLog sketch, a few kilobytes of
+  state per artist whatever its audience.
 * Jaccard distance to an anchor: MinHash with 128 xxhash64 slots per
   artist; the estimate's standard error is at most ``0.5 / sqrt(128)``
   (about 0.044), whatever the audience sizes.
@@ -20,29 +20,16 @@ from earshot.operators.plays import listener_edges
 SKETCH_SLOTS = 128
 
 
-def approx_listener_counts(listens: DataFrame, rsd: float = 0.02, exact_below: int = 256) -> DataFrame:
+def approx_listener_counts(listens: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """``artist, est_users``: estimated distinct untrimmed listeners.
 
-    HyperLogLog++ keeps a fixed-size register array per artist.  For tiny
-    audiences two users can share a register, which would halve a count of
-    two, so artists the sketch puts at ``exact_below`` or fewer listeners are
-    counted exactly instead (a two-level distinct count, one counter per
-    artist); larger audiences keep the sketch, whose relative standard error
-    is ``rsd``.
+    One HyperLogLog sketch per artist, of ``2**sketch_bits`` registers at
+    most.  Small audiences are kept as a short list of hashes, so their
+    estimates are all but exact; large ones err by about 1 %.
     """
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(sketch_bits)))
     named = listens.where(F.col("artist").isNotNull())
-    sketch = named.groupBy("artist").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = sketch.where(F.col("_est") <= exact_below).select("artist")
-    exact = (
-        named.join(small, "artist", "left_semi")
-        .groupBy("artist", "user_id")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .groupBy("artist")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketch.join(exact, "artist", "left").select(
-        "artist", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_users")
-    )
+    return named.groupBy("artist").agg(sketch.cast("double").alias("est_users"))
 
 
 def wide_signatures(edges: DataFrame, slots: int = SKETCH_SLOTS) -> DataFrame:

@@ -31,17 +31,22 @@ def set_reload_signature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.set_reload_signature_job(spark, lines, new_output_dir(spark, "set_reload_signature_job")).table
 
 
-def close_to_anchor_exact_job(spark: SparkSession, tables_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
+def close_to_anchor_exact_job(
+    spark: SparkSession, tables_dir: str, anchor: str = DEFAULT_ANCHOR, limit: float = 0.85
+) -> DataFrame:
     """Artists close to the anchor by exact distance, from the raw drops."""
     lines = read_table(spark, tables_dir, "listen_lines")
-    return jobs.close_to_anchor_exact_job(spark, lines, new_output_dir(spark, "close_to_anchor_exact_job"), anchor).table
+    out = new_output_dir(spark, "close_to_anchor_exact_job")
+    return jobs.close_to_anchor_exact_job(spark, lines, out, anchor, limit).table
 
 
-def close_to_anchor_minhash_job(spark: SparkSession, tables_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
+def close_to_anchor_minhash_job(
+    spark: SparkSession, tables_dir: str, anchor: str = DEFAULT_ANCHOR, limit: float = 0.65
+) -> DataFrame:
     """Artists close to the anchor by MinHash estimate, from the raw drops."""
     lines = read_table(spark, tables_dir, "listen_lines")
     out = new_output_dir(spark, "close_to_anchor_minhash_job")
-    return jobs.close_to_anchor_minhash_job(spark, lines, out, anchor).table
+    return jobs.close_to_anchor_minhash_job(spark, lines, out, anchor, limit).table
 
 
 def centers_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:

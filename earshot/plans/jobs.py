@@ -6,6 +6,7 @@ Each job writes into a new output folder and refuses an existing one:
                    back, so later actions do not recompute the job
 * ``lines/``       the ``(key,value)`` text lines, when the job has a text form
 * ``quarantine/``  input lines (or files) that could not be loaded, with why
+* ``report/``      the small figures that the job announces
 
 The report holds the small figures the job announces (a count, the
 anchor's plays).  Inputs are DataFrames of ``file, line_no, line`` rows, so
@@ -14,7 +15,6 @@ the same jobs run on any reader of text files.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from dataclasses import dataclass, field
 
@@ -28,6 +28,7 @@ from earshot.operators import minhash, plays, sets, similarity, words
 from earshot.sources import drops, saved
 from earshot.sources.centers import rejected_center_files
 from earshot.sources.sink import write_lines
+from earshot.sources.tables import LISTENS_SCHEMA
 
 
 @dataclass
@@ -53,6 +54,14 @@ def _save_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _finished(table: DataFrame, out_dir: str, report: dict) -> JobResult:
+    """Write the report as a row of ``name, value`` for each figure."""
+    rows = [(name, None if value is None else str(value)) for name, value in report.items()]
+    figures = table.sparkSession.createDataFrame(rows, "name string, value string")
+    figures.coalesce(1).write.parquet(os.path.join(out_dir, "report"))
+    return JobResult(table, out_dir, report)
+
+
 def play_count_job(spark: SparkSession, listen_lines: DataFrame, out_dir: str, anchor: str) -> JobResult:
     """Plays per artist from raw drops, written as ``(artist,plays)`` lines.
 
@@ -66,7 +75,7 @@ def play_count_job(spark: SparkSession, listen_lines: DataFrame, out_dir: str, a
     )
     write_lines(table, os.path.join(out_dir, "lines"))
     hit = table.where(F.col("artist") == F.lit(anchor)).select("plays").first()
-    return JobResult(table, out_dir, {"anchor": anchor, "anchor_plays": hit["plays"] if hit else None})
+    return _finished(table, out_dir, {"anchor": anchor, "anchor_plays": hit["plays"] if hit else None})
 
 
 def listener_set_job(spark: SparkSession, listen_lines: DataFrame, out_dir: str) -> JobResult:
@@ -81,7 +90,7 @@ def listener_set_job(spark: SparkSession, listen_lines: DataFrame, out_dir: str)
         spark, result.select("artist", "users", "n_users", tuple_line("set", "artist", "users")), os.path.join(out_dir, "table")
     )
     write_lines(table, os.path.join(out_dir, "lines"))
-    return JobResult(table, out_dir, {"artists": table.count()})
+    return _finished(table, out_dir, {"artists": table.count()})
 
 
 def set_reload_signature_job(spark: SparkSession, set_lines: DataFrame, out_dir: str) -> JobResult:
@@ -100,7 +109,7 @@ def set_reload_signature_job(spark: SparkSession, set_lines: DataFrame, out_dir:
         os.path.join(out_dir, "table"),
     )
     write_lines(table, os.path.join(out_dir, "lines"))
-    return JobResult(table, out_dir, {"signatures": table.count()})
+    return _finished(table, out_dir, {"signatures": table.count()})
 
 
 def _require_anchor(edges: DataFrame, anchor: str) -> None:
@@ -128,7 +137,7 @@ def close_to_anchor_exact_job(
         spark, dist.select("artist", "distance", tuple_line("distance", "artist", "distance")), os.path.join(out_dir, "table")
     )
     write_lines(table, os.path.join(out_dir, "lines"))
-    return JobResult(table, out_dir, {"kept": table.count()})
+    return _finished(table, out_dir, {"kept": table.count()})
 
 
 def close_to_anchor_minhash_job(
@@ -151,7 +160,7 @@ def close_to_anchor_minhash_job(
         spark, dist.select("artist", "distance", tuple_line("distance", "artist", "distance")), os.path.join(out_dir, "table")
     )
     write_lines(table, os.path.join(out_dir, "lines"))
-    return JobResult(table, out_dir, {"kept": table.count()})
+    return _finished(table, out_dir, {"kept": table.count()})
 
 
 def centers_load_job(spark: SparkSession, center_lines: DataFrame, out_dir: str) -> JobResult:
@@ -161,7 +170,7 @@ def centers_load_job(spark: SparkSession, center_lines: DataFrame, out_dir: str)
     table = _save_table(
         spark, center_ops.quantize_centers(center_ops.read_centers(center_lines)), os.path.join(out_dir, "table")
     )
-    return JobResult(table, out_dir, {"centers": table.count()})
+    return _finished(table, out_dir, {"centers": table.count()})
 
 
 def word_count_job(spark: SparkSession, text_lines: DataFrame, out_dir: str, text_col: str = "line") -> JobResult:
@@ -169,59 +178,51 @@ def word_count_job(spark: SparkSession, text_lines: DataFrame, out_dir: str, tex
     _new_folder(spark, out_dir)
     table = _save_table(spark, words.word_count_lines(text_lines, text_col), os.path.join(out_dir, "table"))
     write_lines(table, os.path.join(out_dir, "lines"))
-    return JobResult(table, out_dir, {"words": table.count()})
+    return _finished(table, out_dir, {"words": table.count()})
 
 
 # -- restartable ingest and incremental tables --------------------------------
 
 
-def _file_key(path: str) -> str:
-    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+_PLAYS = "file string, line_no bigint, " + LISTENS_SCHEMA
+
+
+def _loads(spark: SparkSession, path: str, schema: str, last: int) -> DataFrame:
+    """The rows of the first ``last`` loads, each of which has its own folder."""
+    if not last:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, load_id bigint").parquet(path)
+    return rows.where(F.col("load_id") <= last).drop("load_id")
 
 
 def ingest_listen_lines(spark: SparkSession, listen_lines: DataFrame, table_dir: str, batch_files: int = 0) -> JobResult:
     """Append the plays of raw drop files not yet loaded to the play table.
 
-    The play table under ``table_dir/plays`` is partitioned by a key derived
-    from the source file and written with dynamic partition overwrite, so
-    re-running a file replaces its own rows instead of adding copies.  Only
-    after the rows are written are the files added to ``table_dir/loaded``;
-    a restart skips logged files and redoes any file whose write was cut
-    short.  The result after any number of stops equals one uninterrupted
-    run.  ``batch_files`` > 0 loads at most that many new files per call
-    (the rest wait for the next call).
+    Each load writes its file list, plays and invalid lines to folders of its
+    own number, and its number to ``recorded/`` last.  Only recorded loads
+    count: a restart after a stop at any point takes the same number again
+    and overwrites what was left, so the result equals one uninterrupted run.
+    ``batch_files`` > 0 loads at most that many new files per call (the rest
+    wait for the next call).
     """
-    plays_dir = os.path.join(table_dir, "plays")
-    loaded_dir = os.path.join(table_dir, "loaded")
-    files = listen_lines.select("file").distinct()
-    if _path_exists(spark, loaded_dir):
-        files = files.join(spark.read.parquet(loaded_dir), "file", "left_anti")
-    new_files = [r["file"] for r in files.orderBy("file").collect()]
+    at = {name: os.path.join(table_dir, name) for name in ("files", "plays", "quarantine", "recorded")}
+    last = 0
+    if _path_exists(spark, at["recorded"]):
+        last = spark.read.schema("load_id bigint").parquet(at["recorded"]).agg(F.max("load_id")).first()[0] or 0
+    own = {name: os.path.join(path, f"load_id={last + 1}") for name, path in at.items()}
+    files = listen_lines.select("file").distinct().join(_loads(spark, at["files"], "file string", last), "file", "left_anti")
     if batch_files > 0:
-        new_files = new_files[:batch_files]
-    if new_files:
-        keys = spark.createDataFrame([(f, _file_key(f)) for f in new_files], "file string, source_key string")
-        chosen = listen_lines.join(F.broadcast(keys), "file", "inner")
-        parsed = drops.parse_drop_lines(chosen).join(F.broadcast(keys), "file", "inner")
-        (
-            parsed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_key")
-            .parquet(plays_dir)
-        )
-        bad = drops.invalid_drop_lines(chosen).join(F.broadcast(keys), "file", "inner")
-        (
-            bad.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_key")
-            .parquet(os.path.join(table_dir, "quarantine"))
-        )
-        keys.select("file").write.mode("append").parquet(loaded_dir)
-    if not _path_exists(spark, plays_dir):
-        empty = drops.parse_drop_lines(listen_lines.limit(0))
-        return JobResult(empty, table_dir, {"loaded_files": 0})
-    table = spark.read.parquet(plays_dir).drop("source_key")
-    return JobResult(table, table_dir, {"loaded_files": len(new_files)})
+        files = files.orderBy("file").limit(batch_files)
+    files.write.mode("overwrite").parquet(own["files"])
+    files = spark.read.schema("file string").parquet(own["files"])
+    loaded = files.count()
+    if loaded:
+        new = listen_lines.join(files, "file", "left_semi")
+        drops.parse_drop_lines(new).write.mode("overwrite").parquet(own["plays"])
+        drops.invalid_drop_lines(new).write.mode("overwrite").parquet(own["quarantine"])
+        last += 1
+        spark.range(last, last + 1, 1, 1).toDF("load_id").write.mode("append").parquet(at["recorded"])
+    return JobResult(_loads(spark, at["plays"], _PLAYS, last), table_dir, {"loaded_files": loaded})
 
 
 def incremental_listener_sets(
@@ -239,7 +240,7 @@ def incremental_listener_sets(
     new = drops.drop_edges(listen_lines).select("artist", java_trim(F.col("user_id")).alias("user_id"))
     new = new.where(F.col("user_id") != F.lit(""))
     table = _save_table(spark, sets.merge_listener_sets(stored, new), os.path.join(out_dir, "table"))
-    return JobResult(table, out_dir, {"artists": table.count()})
+    return _finished(table, out_dir, {"artists": table.count()})
 
 
 def incremental_signatures(
@@ -252,7 +253,7 @@ def incremental_signatures(
     stored = saved.parse_signature_lines(stored_signature_lines)
     new = drops.drop_edges(listen_lines).select("artist", java_trim(F.col("user_id")).alias("user_id"))
     table = _save_table(spark, sets.merge_signatures_with_edges(stored, new.distinct()), os.path.join(out_dir, "table"))
-    return JobResult(table, out_dir, {"artists": table.count()})
+    return _finished(table, out_dir, {"artists": table.count()})
 
 
 # Reference SQL (DuckDB, tables as views) for the jobs' result tables.

@@ -115,9 +115,11 @@ def duplicate_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_plays(_listens(spark, tables_dir))
 
 
-def implausible_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def implausible_timestamps(
+    spark: SparkSession, tables_dir: str, lo: str = "2000-01-01T00:00:00Z", hi: str = "2009-06-20T00:00:00Z"
+) -> DataFrame:
     """Plays with a missing or out-of-window time."""
-    return quality.implausible_timestamps(_listens(spark, tables_dir))
+    return quality.implausible_timestamps(_listens(spark, tables_dir), lo, hi)
 
 
 def artist_id_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,12 +33,15 @@ def streaming_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sq.streaming_word_counts(spark, sq.table_source(tables_dir, "text_lines"), new_output_dir(spark, "streaming_word_counts"))
 
 
-def streaming_hourly_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Closed hours of plays over the play log."""
-    return sq.streaming_hourly_plays(spark, sq.table_source(tables_dir, "listens"), new_output_dir(spark, "streaming_hourly_plays"))
+def streaming_hourly_plays(spark: SparkSession, tables_dir: str, lateness: str = "2 hours") -> DataFrame:
+    """Plays per hour over the play log, and which hours are closed."""
+    out = new_output_dir(spark, "streaming_hourly_plays")
+    return sq.streaming_hourly_plays(spark, sq.table_source(tables_dir, "listens"), out, lateness)
 
 
-def streaming_close_to_anchor(spark: SparkSession, tables_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
-    """Artists within MinHash distance 0.65 of the anchor, kept current."""
+def streaming_close_to_anchor(
+    spark: SparkSession, tables_dir: str, anchor: str = DEFAULT_ANCHOR, limit: float = 0.65
+) -> DataFrame:
+    """Artists within a MinHash distance of the anchor, kept current."""
     out = new_output_dir(spark, "streaming_close_to_anchor")
-    return sq.streaming_close_to_anchor(spark, sq.table_source(tables_dir, "listens"), out, anchor)
+    return sq.streaming_close_to_anchor(spark, sq.table_source(tables_dir, "listens"), out, anchor, limit)

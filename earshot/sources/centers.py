@@ -18,7 +18,7 @@ HEADER_LINE_NO = 1
 
 # Decimal or scientific number, NaN or an infinity, optionally surrounded by
 # spaces (the grammar Java's Double.parseDouble accepts for these files).
-NUMBER_PATTERN = r"^ *[+-]?(?:NaN|Infinity|[0-9]+\.?[0-9]*(?:[eE][+-]?[0-9]+)?|\.[0-9]+(?:[eE][+-]?[0-9]+)?) *\z"
+NUMBER_PATTERN = r"^ *(?:NaN|-?Infinity|[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *\z"
 
 
 def _fields(line: Column) -> Column:

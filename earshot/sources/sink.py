@@ -7,7 +7,7 @@ outputs as multisets of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.tuples import tuple_line
@@ -24,5 +24,20 @@ def write_tuples(df: DataFrame, path: str, layout: str, key: str, value: str, mo
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text folder back as ``file, line`` rows (file = source path)."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    """Text files as ``file, line_no, line`` rows, the form that all line parsers take.
+
+    ``path`` is a file, a folder or a glob; lines end at a line feed.  Tasks
+    read large files in blocks, so a line's number is its place within its
+    block plus the lines of the blocks before.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("value").alias("line"),
+    )
+    blocks = raw.groupBy("file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("file").orderBy("_block")) - F.col("_n")
+    nth = F.row_number().over(Window.partitionBy("file", "_block").orderBy("_at"))
+    numbered = raw.withColumn("_nth", nth).join(blocks.withColumn("_before", before), ["file", "_block"])
+    return numbered.select("file", (F.col("_before") + F.col("_nth")).alias("line_no"), "line")

@@ -1,9 +1,9 @@
 """Streaming queries over folders of Parquet files.
 
-Every function takes a source path (a folder that files are added to, or
-``folder::glob`` to stream only the files whose names match), an output folder, and returns the current result table after
-processing everything available.  Calling it again with the same output
-folder resumes from the checkpoint and folds in only new files.
+Every function takes a source path (a folder that files are added to, or a
+glob), an output folder, and returns the current result table after processing
+everything available.  Calling it again with the same output folder resumes
+from the checkpoint and folds in only new files.
 """
 
 from __future__ import annotations
@@ -14,21 +14,17 @@ from pyspark.sql import functions as F
 from earshot.functions.javaish import java_hash_code, java_trim
 from earshot.functions.minhash import NUM_SLOTS, matching_slots, minhash_distance, slot_column, slot_hashes, slots_to_signature
 from earshot.functions.words import tokens
-from earshot.operators.quality import _epoch_micros
 from earshot.sources import drops
 from earshot.sources.tables import LINES_SCHEMA, LISTENS_SCHEMA
 from earshot.streaming.runner import latest_per_key, run_append_files, run_updates
 
 
 def _read(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Stream the Parquet files of a folder; ``folder::glob`` keeps only matching names."""
-    folder, _, glob = path.partition("::")
+    """Stream the Parquet files of a folder or glob."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def streaming_play_counts(
@@ -92,30 +88,24 @@ def streaming_hourly_plays(
     listens_path: str,
     out_dir: str,
     lateness: str = "2 hours",
-    lo: str = "2000-01-01T00:00:00Z",
-    hi: str = "2010-01-01T00:00:00Z",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Plays per hour of played_at, each hour emitted once it is closed.
+    """``hour, plays, closed``: plays per hour of played_at, and whether more are expected.
 
-    An hour closes when the watermark - the latest play time seen minus
-    ``lateness`` - passes its end; plays arriving for a closed hour are
-    dropped by design.  Times outside ``[lo, hi)`` (missing, 1970, the year
-    3000) would drag the watermark, so they go to ``implausible/`` instead.
+    An hour is closed once the latest play seen is later than its end by
+    ``lateness``.  A play that comes later still is counted, so the counts do
+    not depend on the order of the files; the state is one row per hour.
+    Plays without a time or from the future go to ``implausible/``.
     """
     listens = _read(spark, listens_path, LISTENS_SCHEMA, max_files_per_trigger)
-    us = F.unix_micros(F.col("played_at"))
-    plausible = F.col("played_at").isNotNull() & (us >= F.lit(_epoch_micros(lo))) & (us < F.lit(_epoch_micros(hi)))
-    run_append_files(listens.where(~plausible | F.col("played_at").isNull()), out_dir, "implausible")
-    hourly = (
-        listens.where(plausible)
-        .withWatermark("played_at", lateness)
-        .groupBy(F.window("played_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("plays"))
-        .select(F.col("window.start").alias("hour"), "plays")
-    )
-    run_updates(hourly, out_dir, output_mode="append")
-    return latest_per_key(spark, out_dir, ["hour"], ["plays"])
+    plausible = F.coalesce(F.col("played_at") <= F.current_timestamp(), F.lit(False))
+    run_append_files(listens.where(~plausible), out_dir, "implausible")
+    hourly = listens.where(plausible).groupBy(F.date_trunc("hour", "played_at").alias("hour"))
+    run_updates(hourly.agg(F.count(F.lit(1)).alias("plays"), F.max("played_at").alias("last")), out_dir)
+    hours = latest_per_key(spark, out_dir, ["hour"], ["plays", "last"])
+    latest = hours.agg(F.max("last")).scalar()
+    closed = F.col("hour") + F.expr("interval 1 hour") + F.expr(f"interval {lateness}") <= latest
+    return hours.select("hour", "plays", closed.alias("closed"))
 
 
 def streaming_close_to_anchor(
@@ -132,14 +122,17 @@ def streaming_close_to_anchor(
     """
     sigs = streaming_signatures(spark, listens_path, out_dir, max_files_per_trigger)
     anchor_sig = sigs.where(F.col("artist") == F.lit(anchor)).agg(F.first("signature")).scalar()
-    with_anchor = sigs.select("artist", "signature", anchor_sig.alias("_a"))
+    with_anchor = sigs.where(anchor_sig.isNotNull()).select("artist", "signature", anchor_sig.alias("_a"))
     d = minhash_distance(matching_slots(F.col("signature"), F.col("_a")))
     return with_anchor.select("artist", d.alias("distance")).where(F.col("distance") <= F.lit(max_distance))
 
 
 def table_source(tables_dir: str, name: str) -> str:
-    """Source spec for one table file of a table folder (``folder::file name``)."""
-    return f"{tables_dir}::{name}.parquet"
+    """A table of a table folder as a stream's source, whether it is one file or a folder of files.
+
+    A stream takes no path of a single file, but it does take a glob that matches one.
+    """
+    return f"{tables_dir}/{name}.parque[t]"
 
 
 # Reference SQL (DuckDB, tables as views): once every row is read, each

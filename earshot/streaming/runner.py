@@ -23,6 +23,10 @@ def run_updates(stream: DataFrame, out_dir: str, output_mode: str = "update", na
     later call with the same ``out_dir`` picks up files that arrived since.
     """
 
+    # A first batch without rows gives the table its columns, should no data come.
+    nothing = stream.sparkSession.createDataFrame([], stream.schema)
+    nothing.write.mode("overwrite").parquet(os.path.join(updates_dir(out_dir), "batch_id=-1"))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = os.path.join(updates_dir(out_dir), f"batch_id={batch_id}")
         batch.write.mode("overwrite").parquet(target)
