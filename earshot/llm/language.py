@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.llm.linear import labelled_texts
 from earshot.llm.textbuf import row_sums, steps
 
 ORDER = 3
@@ -111,10 +112,8 @@ def learn_languages(labelled: DataFrame, documents_each: int = 2000, contexts_ea
     ``contexts_each`` most frequent sequences of ``ORDER + 1`` bytes.  Rows
     without a text or language are ignored.
     """
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
-    rows = labelled.select("doc_id", "lang", F.col("text").cast("string").alias("text"))
-    rows = rows.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    chosen = rows.select("lang", "text", F.row_number().over(pick).alias("_nth")).where(F.col("_nth") <= documents_each)
+    rows = labelled.where(F.length(F.col("text").cast("string")) > 0)
+    chosen = labelled_texts(rows, rows, "lang", documents_each)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +130,7 @@ def learn_languages(labelled: DataFrame, documents_each: int = 2000, contexts_ea
                     names=["lang", "gram", "n"],
                 )
 
-    counts = chosen.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
+    counts = chosen.select("label", "text").mapInArrow(count, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     kept = counts.withColumn("_nth", F.row_number().over(frequent)).where(F.col("_nth") <= contexts_each).toArrow()

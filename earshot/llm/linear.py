@@ -32,7 +32,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, each: in
     of several labels the highest counts, and of several texts the first in
     alphabetical order.
     """
-    rated = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label is not null")
+    rated = labels.select("doc_id", F.col(label).alias("label")).where("doc_id is not null and label is not null")
     rated = rated.groupBy("doc_id").agg(F.max("label").alias("label"))
     rated = rated.withColumn("_share", F.pmod(F.xxhash64("doc_id"), F.lit(_SHARES)))
     for keys in (["label", "_share"], ["label"]):  # first in shares, so that no task orders all ids of a label

@@ -49,6 +49,7 @@ def learn_quality(documents: DataFrame, ratings: DataFrame, rating: str = "quali
     It learns from at most ``texts_each`` whole texts of each grade.  Grades
     may have gaps.  With a single grade or none there is nothing to tell apart.
     """
+    ratings = ratings.withColumn(rating, F.col(rating).cast("int"))
     sample = written(labelled_texts(documents, ratings, rating, texts_each), "quality-sample").select("label", "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

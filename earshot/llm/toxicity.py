@@ -67,7 +67,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     It learns from at most ``texts_each`` whole texts of each label.  Without
     a toxic or without a clean text no n-gram gets a weight.
     """
-    rated = labels.where(F.col(label).isin(0, 1))
+    rated = labels.where(F.col(label).isin(0, 1)).withColumn(label, F.col(label).cast("int"))
     sample = written(labelled_texts(documents, rated, label, texts_each), "toxicity-sample").select("label", "text")
     size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = size.get(1, 0), size.get(0, 0)
