@@ -6,8 +6,6 @@ reader would call one artist or one user, and rows whose time is unusable.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
