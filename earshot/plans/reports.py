@@ -318,6 +318,11 @@ def top_similar_artists(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     return pairs.top_similar_artists(_listens(spark, tables_dir), k)
 
 
+def top_similar_artists_within(spark: SparkSession, tables_dir: str, k: int = 10, limit: float = 0.85) -> DataFrame:
+    """Each artist's nearest artists below a distance limit."""
+    return pairs.top_similar_artists_within(_listens(spark, tables_dir), k, limit)
+
+
 def lsh_candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Very similar pairs found by banded LSH, with exact distances."""
     return pairs.lsh_candidate_pairs(_listens(spark, tables_dir))

@@ -1,6 +1,8 @@
 import itertools
 import random
 
+import pytest
+
 from earshot.operators import minhash, pairs
 from tests.conftest import listens_df
 
@@ -90,17 +92,19 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
-def test_top_similar_matches_brute_force(spark):
+@pytest.mark.parametrize("k, limit", [(3, 1.0), (10, 1.0), (2, 0.6)])
+def test_top_similar_matches_brute_force(spark, k, limit):
     log = _random_log(spark, seed=11)
+    # Classes of identical audiences, smaller and larger than k.
+    twins = listens_df(spark, [(u, f"{name}{i}") for name, n in (("p", 14), ("Q", 3)) for i in range(n) for u in ("user_1", name)])
+    log = log.unionByName(twins)
     sets = _sets(log)
     want = {}
     for a in sets:
-        cands = []
-        for b in sets:
-            s = len(sets[a] & sets[b])
-            if b != a and s:
-                cands.append((1.0 - s / len(sets[a] | sets[b]), b))
-        for r, (d, b) in enumerate(sorted(cands)[:3], start=1):
+        near = [(1.0 - len(sets[a] & sets[b]) / len(sets[a] | sets[b]), b) for b in sets if b != a]
+        for r, (d, b) in enumerate(sorted(x for x in near if x[0] < limit)[:k], start=1):
             want[(a, r)] = (b, d)
-    got = {(r[0], r[1]): (r[2], r[3]) for r in pairs.top_similar_artists(log, 3).collect()}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in pairs.top_similar_artists_within(log, k, limit).collect()}
     assert got == want
+    if limit == 1.0:
+        assert {(r[0], r[1]): (r[2], r[3]) for r in pairs.top_similar_artists(log, k).collect()} == want
