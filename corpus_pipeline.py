@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes ``(spark, documents, tables_dir)`` and returns the documents
-that it kept, with all their columns; the last one returns the packed pieces.
+that it kept, with all their columns; the last one returns the packed pieces
+with their token ids.
 :func:`run` writes every stage's result to the shared folder before the next
 stage reads it, so a lost executor never costs more than one stage.
 """
@@ -11,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination, language, lines, simhash
-from earshot.llm.queries import pack_documents
+from earshot.llm import decontamination, language, lines, packing, simhash
+from earshot.llm.queries import tokenizer_file
 from earshot.llm.textbuf import free_name, written
 from earshot.sources.tables import read_table
 
@@ -42,8 +43,8 @@ def remove_benchmark_passages(spark: SparkSession, documents: DataFrame, tables_
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize the texts and place their pieces in training sequences."""
-    return pack_documents(documents)
+    """Tokenize the texts and place their pieces, with their ids, in training sequences."""
+    return packing.pack_pieces(written(packing.token_pieces(documents, tokenizer_file()), "pieces"))
 
 
 STAGES = [

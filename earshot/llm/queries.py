@@ -33,15 +33,14 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each piece of each document's ids lies in the training sequences."""
-    return pack_documents(read_table(spark, tables_dir, "documents"))
+def tokenizer_file() -> str:
+    """The tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
-    """:func:`packed_documents` for a DataFrame of documents."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.token_pieces(documents, tokenizer)
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document's ids lies in the training sequences."""
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file())
     pieces = written(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
     return packing.pack_pieces(pieces)
 

@@ -1,9 +1,14 @@
 import os
 import random
+from collections import defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from earshot.llm.packing import END_OF_DOCUMENT
+from earshot.llm.queries import tokenizer_file
 
 
 def test_every_stage_takes_what_the_one_before_kept(spark, tmp_path):
@@ -26,4 +31,10 @@ def test_every_stage_takes_what_the_one_before_kept(spark, tmp_path):
     texts = {r.doc_id: r.text for r in kept.collect()}
     assert set(texts) == {*range(40), 101}
     assert texts[5] == bodies[5] and passage not in texts[101] and bodies[1][::-1] in texts[101]
-    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(texts)
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == set(texts)
+    own, ids = Tokenizer.from_file(tokenizer_file()), defaultdict(list)
+    for r in sorted(packed, key=lambda r: (r.doc_id, r.start)):
+        ids[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert ids == {i: [*own.encode(t, add_special_tokens=False).ids, END_OF_DOCUMENT] for i, t in texts.items()}
+    assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed)
