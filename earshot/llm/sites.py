@@ -5,18 +5,20 @@ tags and classes that leads to it, and it remembers in how many pages each
 arrangement of its children and each text beneath it occurs.  A node whose
 arrangement and texts vary between pages is content; one that says the same
 everywhere is part of the site's frame.  Both are measured by entropy.  Each
-page then loses its branches of low importance.
+page then loses its branches of low importance, and single texts that most
+pages repeat in the same place.
 
 What a page's own markup says about a branch comes first: scripts, menus,
-footers, forms, adverts, notices and comments go, and where the markup names
-the article, only that is kept, with its headings and paragraphs.
+footers, forms, adverts, notices and comments go.  Where the markup names an
+article, other branches stay if the site's tree shows that they are content;
+those that too few pages have to tell go.
 """
 
 from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from html import unescape
 
 import pyarrow as pa
@@ -49,7 +51,7 @@ _FRAME_TAGS = frozenset(
     "head nav footer aside form dialog menu button select option noscript template object svg canvas audio video".split()
 )
 _ARTICLE_TAGS = frozenset(("article", "main"))
-# Flowing text of an article, which is kept whatever the site's other pages say.
+# Flowing text of an article: all its paragraphs are one branch, so its texts are judged one by one instead.
 _FLOW_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr td th figure figcaption caption header".split())
 
 # Words in a class, id or role that name a part of the frame.
@@ -165,6 +167,10 @@ def read_page(html: str) -> list[tuple[str, _Node]]:
     return blocks
 
 
+def _mark(said: str) -> int:
+    return xxhash.xxh64_intdigest(said) - (1 << 63)
+
+
 def _ancestors(node: _Node) -> Iterator[_Node]:
     while node.parent:
         yield node
@@ -176,9 +182,11 @@ def _host(pages: DataFrame):
 
 
 def frame_branches(pages: DataFrame) -> DataFrame:
-    """``host, branches``: the nodes of each site's tree whose importance is low.
+    """``host, branches, content``: the nodes of each site's tree whose importance is low, and the others.
 
     Only nodes that at least ``LEAST_PAGES`` pages of the host have are judged.
+    ``branches`` also has the texts that most pages with a node repeat there,
+    each as the exclusive or of the node and the text's hash.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,14 +195,14 @@ def frame_branches(pages: DataFrame) -> DataFrame:
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 texts, styles = set(), {}
                 for said, node in read_page(html):
-                    mark = xxhash.xxh64_intdigest(said) - (1 << 63)
+                    mark = _mark(said)
                     for up in _ancestors(node):
                         texts.add((up.path, True, mark))
                         styles[id(up)] = up
                 arranged: dict[int, list[str]] = {}
                 for up in styles.values():
                     arranged.setdefault(up.path, []).extend(dict.fromkeys(up.children))
-                texts |= {(path, False, xxhash.xxh64_intdigest("/".join(x)) - (1 << 63)) for path, x in arranged.items()}
+                texts |= {(path, False, _mark("/".join(x))) for path, x in arranged.items()}
                 for path, is_text, mark in texts:
                     for column, x in zip(rows, (host, path, is_text, mark)):
                         column.append(x)
@@ -204,7 +212,7 @@ def frame_branches(pages: DataFrame) -> DataFrame:
     sited = pages.select(_host(pages).alias("host"), F.col("html").cast("string").alias("html"))
     sited = sited.where((F.col("host") != "") & (F.col("html") != ""))
     marks = sited.mapInArrow(merge, "host string, branch long, is_text boolean, mark long")
-    marks = marks.groupBy("host", "branch", "is_text", "mark").agg(F.count(F.lit(1)).alias("k"))
+    marks = written(marks.groupBy("host", "branch", "is_text", "mark").agg(F.count(F.lit(1)).alias("k")), "site-marks")
     k, is_text = F.col("k"), F.col("is_text")
     nodes = marks.groupBy("host", "branch").agg(
         F.sum(F.when(~is_text, k)).alias("pages"),
@@ -215,18 +223,34 @@ def frame_branches(pages: DataFrame) -> DataFrame:
     most = F.ln("pages")
     varied = 1 - F.col("alike") / (F.col("pages") * most)  # entropy of the arrangements
     fresh = 1 - F.col("repeated") / (F.col("texts") * most)  # one minus the texts' mean entropy over pages
-    judged = nodes.where(F.col("pages") >= LEAST_PAGES)
-    low = judged.where((1 - CONTENT_SHARE) * varied + CONTENT_SHARE * fresh < LEAST_IMPORTANCE)
-    return low.groupBy("host").agg(F.collect_list("branch").alias("branches"))
+    low = (1 - CONTENT_SHARE) * varied + CONTENT_SHARE * fresh < LEAST_IMPORTANCE
+    judged = written(nodes.where(F.col("pages") >= LEAST_PAGES).select("host", "branch", "pages", low.alias("low")), "site-nodes")
+    repeated = (
+        marks.where(is_text & (k >= LEAST_PAGES))
+        .join(judged.select("host", "branch", "pages"), ["host", "branch"])
+        .where(2 * k > F.col("pages"))
+        .select("host", F.col("branch").bitwiseXOR(F.col("mark")).alias("branch"), F.lit(True).alias("low"))
+    )
+    return judged.select("host", "branch", "low").unionByName(repeated).groupBy("host").agg(
+        F.collect_list(F.when(F.col("low"), F.col("branch"))).alias("branches"),
+        F.collect_list(F.when(~F.col("low"), F.col("branch"))).alias("content"),
+    )
 
 
-def main_text(html: str, frame: set[int]) -> str:
-    """A page's text without its frame; ``frame`` has the site's branches of low importance."""
+def main_text(html: str, frame: set[int], content: Set[int] = frozenset()) -> str:
+    """A page's text without its frame; ``frame`` and ``content`` are the site's branches of low and of high importance."""
     blocks = read_page(html)
-    if any(node.article for _, node in blocks):
-        blocks = [x for x in blocks if x[1].article]
-    kept = [said for said, node in blocks if not any(up.path in frame and not up.flow for up in _ancestors(node))]
-    return " ".join(kept or [said for said, _ in blocks])
+    around = {id(up) for _, node in blocks if node.article for up in _ancestors(node)}
+    if around:  # a branch that holds an article says nothing about the text beside it
+        blocks = [
+            (said, node)
+            for said, node in blocks
+            if node.article or any(up.path in content and (up is node or id(up) not in around) for up in _ancestors(node))
+        ]
+    kept = [x for x in blocks if not any(up.path in frame and not up.flow for up in _ancestors(x[1]))] or blocks
+    own = [x for x in kept if x[1].path ^ _mark(x[0]) not in frame]
+    # A page that mostly repeats others is a copy of them, and whole.
+    return " ".join(said for said, _ in (own if 2 * len(own) >= len(kept) else kept))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -244,12 +268,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                main_text(html or "", set(frame or ()))
-                for html, frame in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+                main_text(html or "", set(frame or ()), set(content or ()))
+                for html, frame, content in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))
             ]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     own = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), _host(pages).alias("_host"))
     kind = pages.schema["page_id"].dataType.simpleString()
-    joined = own.join(frames, "_host", "left").select("page_id", "url", "html", "branches")
+    joined = own.join(frames, "_host", "left").select("page_id", "url", "html", "branches", "content")
     return joined.mapInArrow(extract, f"page_id {kind}, url string, text string")

@@ -56,3 +56,14 @@ def test_articles_that_recur_on_a_site_stay(spark):
     assert frame_branches(pages).count() == 1
     assert {r.text for r in extract_main_text(pages).collect()} == {main_text(ARTICLE, set())}
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_site_tree_judges_text_beside_and_in_articles(spark):
+    cards = "<div class='row'><article><h2>Latest</h2><p>Same teaser</p></article></div>"
+    beside = "<div class='top'>All our pages say this</div><div class='text'><p>story {0}</p><p>more {0}</p></div>" + cards
+    within = "<article><h1>title {0}</h1><p>story {0}</p><p>We may earn money from links</p></article><div>Open daily</div>"
+    rows = [(i, "http://beside.example/", beside.format(i)) for i in range(5)]
+    rows += [(10 + i, "http://within.example/", within.format(i)) for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert got == {i: f"story {i} more {i}" for i in range(5)} | {10 + i: f"title {i} story {i}" for i in range(5)}
