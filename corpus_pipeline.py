@@ -19,8 +19,13 @@ from earshot.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach, and set ``lang`` to what the text says."""
+    """Keep documents that have a letter, and set ``lang`` to what the text says.
+
+    Without any labelled document there is nothing to learn from, and ``lang`` stays as it is.
+    """
     model = language.learn_languages(documents)
+    if not model.languages:
+        return documents.where(F.col("text").cast("string").rlike(r"\p{L}"))
     predicted, score = free_name(documents, "predicted"), free_name(documents, "score")
     found = language.predict_language(documents, model, predicted, score)
     found = found.where(F.col(predicted) != language.UNDETERMINED)

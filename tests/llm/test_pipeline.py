@@ -38,3 +38,10 @@ def test_every_stage_takes_what_the_one_before_kept(spark, tmp_path):
         ids[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
     assert ids == {i: [*own.encode(t, add_special_tokens=False).ids, END_OF_DOCUMENT] for i, t in texts.items()}
     assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed)
+
+
+def test_documents_without_any_label_stay(texts, spark):
+    documents = texts(["Some words", None, "123", "Noch ein Text"])
+    kept = corpus_pipeline.identify_language(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(0, None), (3, None)]
