@@ -118,13 +118,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     numbered = queries.select("vec_id", "vector", F.monotonically_increasing_id().alias("query"))
     numbered = written(numbered, "queries")
     blocks = max(1, -(-numbered.count() // BLOCK_QUERIES))
+    some = vectors.select("vec_id", "vector").limit(BLOCK_QUERIES).toArrow()
     found = None
     for block in range(blocks):
         own = numbered.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).toArrow().combine_chunks()
-        lists = pa.chunked_array(own.column("vector").chunks, pa.list_(pa.int64())).combine_chunks()
+        lists = _lists(own)
         width = max(1, int(max(lists.value_lengths().to_pylist(), default=1)))
         ids, points = own.column("vec_id").to_numpy(), _matrix(lists, width)
-        sent = spark.sparkContext.broadcast((own.column("query").to_numpy(), ids, points, _first_bounds(ids, points, k)))
+        least = _first_bounds(ids, points, some.column("vec_id").to_numpy(), _matrix(_lists(some), width), k)
+        sent = spark.sparkContext.broadcast((own.column("query").to_numpy(), ids, points, least))
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent, width=width) -> Iterator[pa.RecordBatch]:
             number, ids, points, least = sent.value
@@ -147,9 +149,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _first_bounds(ids: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
-    """What the k-th best score of each query is at least, from the queries as candidates of each other."""
+def _lists(table: pa.Table) -> pa.Array:
+    return pa.chunked_array(table.column("vector").chunks, pa.list_(pa.int64())).combine_chunks()
+
+
+def _first_bounds(ids: np.ndarray, points: np.ndarray, some_ids: np.ndarray, some: np.ndarray, k: int) -> np.ndarray:
+    """What the k-th best score of each query is at least, from some of the vectors."""
     best = _Best(ids, points, k)
-    for i in range(0, len(ids), BLOCK_ROWS):
-        best.add(ids[i : i + BLOCK_ROWS], points[i : i + BLOCK_ROWS])
+    for i in range(0, len(some_ids) if len(ids) else 0, BLOCK_ROWS):
+        best.add(some_ids[i : i + BLOCK_ROWS], some[i : i + BLOCK_ROWS])
     return best.least

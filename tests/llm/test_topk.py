@@ -54,3 +54,10 @@ def test_odd_vectors(spark):
     few = [(0, [0.5, -0.25]), (5, [0.5, 0.5]), (6, [-1.0])]
     assert _search(spark, few + odd) == [(0, 1, 5, 131072), (0, 2, 6, -524288)]
     assert _search(spark, odd) == [] and _search(spark, [(10, [1.0])]) == []
+
+
+def test_queries_from_another_table(spark):
+    vectors = spark.createDataFrame([(i, [i, 1]) for i in range(20)], "vec_id long, vector array<long>")
+    queries = spark.createDataFrame([(100 + i, [1000, i]) for i in range(8)], "vec_id long, vector array<long>")
+    got = sorted(map(tuple, topk.top_k(vectors, queries, 3).collect()))
+    assert got == [(100 + q, n + 1, 19 - n, 1000 * (19 - n) + q) for q in range(8) for n in range(3)]
