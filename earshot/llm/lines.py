@@ -16,15 +16,22 @@ from earshot.llm.textbuf import free_name
 
 MIN_SITES = 10
 
+# A line of so many characters, some 35 words, is not written twice by chance, so that fewer sites tell that it is shared.
+LONG_LINE = 200
+MIN_SITES_LONG = 3
+
 # Sketches of 2**10 registers err by about 3 %; estimates within this share of the limit are counted exactly.
 SKETCH_BITS = 10
 NEAR = 0.2
 
 
 def _line_hashes(documents: DataFrame, site: str) -> DataFrame:
-    """``doc_id, pos, site, line``: a hash for each line that has a visible character."""
+    """``doc_id, pos, site, line``: a hash for each line that has a visible character, odd for long lines."""
     lines = F.split(F.col("text").cast("string"), "\n")
-    hashes = F.transform(lines, lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    is_long = lambda line: (F.length(F.trim(line)) >= LONG_LINE).cast("long")
+    hashes = F.transform(
+        lines, lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line)).bitwiseAND(F.lit(-2)).bitwiseOR(is_long(line)))
+    )
     return documents.select(
         "doc_id", F.col(site).cast("string").alias("site"), F.posexplode(hashes).alias("pos", "line")
     ).where(F.col("line").isNotNull())
@@ -33,7 +40,7 @@ def _line_hashes(documents: DataFrame, site: str) -> DataFrame:
 def spread_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``line, first``: hashes of lines on at least ``min_sites`` sites, and the first place of each.
 
-    A document without a site adds none.  ``first`` is the smallest pair of
+    For lines of ``LONG_LINE`` characters ``MIN_SITES_LONG`` sites are enough.  A document without a site adds none.  ``first`` is the smallest pair of
     ``doc_id`` and line number.
     """
     lines = _line_hashes(documents, site)
@@ -41,12 +48,13 @@ def spread_lines(documents: DataFrame, site: str = "source", min_sites: int = MI
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
         F.min(F.struct("doc_id", "pos")).alias("first"),
     )
-    candidates = sketched.where(F.col("sites") >= min_sites * (1 - NEAR))
-    sure = candidates.where(F.col("sites") > min_sites * (1 + NEAR))
-    near = candidates.where(F.col("sites") <= min_sites * (1 + NEAR))
+    least = F.when(F.col("line").bitwiseAND(F.lit(1)) == 1, min(min_sites, MIN_SITES_LONG)).otherwise(min_sites)
+    candidates = sketched.where(F.col("sites") >= least * (1 - NEAR))
+    sure = candidates.where(F.col("sites") > least * (1 + NEAR))
+    near = candidates.where(F.col("sites") <= least * (1 + NEAR))
     exact = (
         lines.select("line", "site").join(near.select("line"), "line", "left_semi").distinct()
-        .groupBy("line").agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites)
+        .groupBy("line").agg(F.count("site").alias("sites")).where(F.col("sites") >= least)
     )
     return sure.select("line", "first").unionByName(near.join(exact.select("line"), "line", "left_semi").select("line", "first"))
 
@@ -54,7 +62,7 @@ def spread_lines(documents: DataFrame, site: str = "source", min_sites: int = MI
 def remove_spread_lines(
     documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES, removed: str | None = None
 ) -> DataFrame:
-    """``documents`` without the lines that at least ``min_sites`` sites share.
+    """``documents`` without the lines that at least ``min_sites`` sites share, or fewer if the line is long.
 
     Every shared line stays in its first place, so no content is lost
     altogether.  Lines are compared without surrounding spaces; blank lines,

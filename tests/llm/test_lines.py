@@ -23,3 +23,11 @@ def test_repeated_documents(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, cut int")
     got = remove_spread_lines(documents, removed="gone")
     assert got.columns == ["doc_id", "text", "source", "cut", "gone"] and got.count() == 30
+
+
+def test_long_lines_need_fewer_sites(texts):
+    passage = "a passage of many words " * 10
+    rows = [(f"{passage}{n}\nshort {n}", f"s{i}") for n in range(2, 6) for i in range(n)]
+    got = [r.text for r in remove_spread_lines(texts(rows)).collect()]
+    assert [sum(f"{passage}{n}" in t for t in got) for n in range(2, 6)] == [2, 1, 1, 1]
+    assert [sum(f"short {n}" in t for t in got) for n in range(2, 6)] == [2, 3, 4, 5]
