@@ -47,7 +47,8 @@ def steps(texts: pa.Array, limit: int = STEP_BYTES) -> Iterator[tuple[int, np.nd
 
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive offsets, 0 for empty rows."""
-    total = np.concatenate((np.zeros(1, np.float64 if values.dtype.kind == "f" else np.int64), np.cumsum(values)))
+    kind = np.float64 if values.dtype.kind == "f" else np.int64
+    total = np.concatenate((np.zeros(1, kind), np.cumsum(values, dtype=kind)))
     return total[offsets[1:]] - total[offsets[:-1]]
 
 

@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from earshot.llm.language import UNDETERMINED, learn_languages, predict_language
+from earshot.llm.textbuf import row_sums
 
 # Made-up languages that share their letters but not their order.
 SYLLABLES = {"aa": ["ka", "to", "mi", "re"], "bb": ["ak", "ot", "im", "er"], "cc": ["kot", "mir", "tak"]}
@@ -30,3 +32,8 @@ def test_nothing_to_learn_from(texts):
     got = predict_language(documents, learn_languages(documents)).collect()
     assert [(r.lang_pred, r.score) for r in got] == [(UNDETERMINED, 0.0)] * 2
     assert predict_language(documents.limit(0), learn_languages(documents)).collect() == []
+
+
+def test_sums_of_long_texts_keep_growing():
+    costs = np.array([1 << 25, 1, 1, 1, 1], np.float32)
+    assert row_sums(costs, np.array([0, 1, 5])).tolist() == [1 << 25, 4]
