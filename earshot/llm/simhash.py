@@ -179,7 +179,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``documents`` with the first document, by ``doc_id``, of each group of near duplicates."""
+    """``documents`` with the first document, by ``doc_id``, of each group of near duplicates.
+
+    Rows with the same ``doc_id`` are one document, of which one row stays.
+    Rows without a ``doc_id`` can't be told apart and all stay.
+    """
     groups = near_duplicates(documents, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    kept = written(kept, "kept-documents")
+    once, again = kept.where(F.col("rows") == 1), kept.where(F.col("rows") > 1)
+    found = documents.join(once, "doc_id", "left_semi").unionByName(documents.where(F.col("doc_id").isNull()))
+    if not again.isEmpty():
+        found = found.unionByName(documents.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return found.select(*documents.columns)

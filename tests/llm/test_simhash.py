@@ -42,3 +42,11 @@ def test_groups(texts):
     assert groups == {0: 0, 1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4}
     assert sorted(r.doc_id for r in simhash.drop_near_duplicates(documents).collect()) == [0, 1, 4]
     assert simhash.near_duplicates(documents.limit(0)).collect() == []
+
+
+def test_repeated_and_missing_ids(spark):
+    one, other = "the first text has these words", "another document says something else entirely"
+    rows = [(1, one), (1, one), (2, one), (3, other), (None, one), (None, other)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.text) for r in simhash.drop_near_duplicates(documents).collect()))
+    assert got == sorted([(1, one), (3, other), (0, one), (0, other)])
