@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import chat, decontamination, language, lines, packing, quality, simhash, sites, topk, toxicity
+from earshot.llm import chat, decontamination, language, lexical, lines, packing, quality, sharding, simhash, sites, topk, toxicity
 from earshot.llm.linear import fold
 from earshot.llm.textbuf import written
 from earshot.sources.tables import read_table
@@ -96,6 +96,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topk.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
 
 
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for every benchmark item."""
+    return lexical.ranked_search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document lies in forty shards of nearly equal size in bytes."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    sharded = sharding.assign_shards(documents, 40)
+    rows = sharded.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard")
+    slots = sharding.number_rows(rows)
+    return slots.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Turns, learnt text and length of every conversation, read back from its formatted text."""
     return chat.conversation_digests(chat.format_conversations(conversations))
