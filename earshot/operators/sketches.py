@@ -58,7 +58,8 @@ def estimated_jaccard_to_anchor(listens: DataFrame, anchor: str, slots: int = SK
     sk = wide_signatures(listener_edges(listens, trim=True), slots)
     missing = F.raise_error(F.lit(f"anchor artist not found: {anchor!r}"))
     anchor_sk = sk.where(F.col("artist") == F.lit(anchor)).agg(F.coalesce(F.first("sketch"), missing)).scalar()
-    with_anchor = sk.select("artist", "sketch", anchor_sk.alias("_a"))
+    # The condition keeps the check alive where no one reads the distance.
+    with_anchor = sk.where(F.size(anchor_sk) > 0).select("artist", "sketch", anchor_sk.alias("_a"))
     equal = F.zip_with("sketch", "_a", lambda x, y: F.when(x == y, F.lit(1)).otherwise(F.lit(0)))
     matches = F.aggregate(equal, F.lit(0), lambda acc, e: acc + e)
     return with_anchor.select("artist", (F.lit(1.0) - matches.cast("double") / F.lit(float(slots))).alias("est_distance"))

@@ -55,6 +55,18 @@ def centers_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.centers_load_job(spark, lines, new_output_dir(spark, "centers_load_job")).table
 
 
+def center_refinement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Center files refined by k-means over their members' play counts, written as new center files."""
+    inputs = [read_table(spark, tables_dir, name) for name in ("center_lines", "center_members", "center_columns", "listens")]
+    return jobs.center_refinement_job(spark, *inputs, new_output_dir(spark, "center_refinement_job")).table
+
+
+def artist_recommendations_job(spark: SparkSession, tables_dir: str, k: int = 10, limit: float = 0.85) -> DataFrame:
+    """Artists new to each listener whose audiences are like those of the artists they play."""
+    listens = read_table(spark, tables_dir, "listens")
+    return jobs.artist_recommendations_job(spark, listens, new_output_dir(spark, "artist_recommendations_job"), k, limit).table
+
+
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts of the text lines, written as text lines."""
     lines = read_table(spark, tables_dir, "text_lines")
@@ -67,17 +79,15 @@ def ingest_listen_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.ingest_listen_lines(spark, lines, new_output_dir(spark, "ingest_listen_lines")).table
 
 
-def incremental_listener_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored sets merged with the raw drops' listeners."""
+def incremental_listener_sets(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Stored sets merged with the raw drops' listeners.  ``table_dir`` names a table to continue."""
     stored = read_table(spark, tables_dir, "set_lines")
     lines = read_table(spark, tables_dir, "listen_lines")
-    out = new_output_dir(spark, "incremental_listener_sets")
-    return jobs.incremental_listener_sets(spark, stored, lines, out).table
+    return jobs.incremental_listener_sets(spark, stored, lines, table_dir or new_output_dir(spark, "incremental_listener_sets")).table
 
 
-def incremental_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored signatures folded with the raw drops' signatures."""
+def incremental_signatures(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Stored signatures folded with the raw drops' signatures.  ``table_dir`` names a table to continue."""
     stored = read_table(spark, tables_dir, "signature_lines")
     lines = read_table(spark, tables_dir, "listen_lines")
-    out = new_output_dir(spark, "incremental_signatures")
-    return jobs.incremental_signatures(spark, stored, lines, out).table
+    return jobs.incremental_signatures(spark, stored, lines, table_dir or new_output_dir(spark, "incremental_signatures")).table

@@ -1,6 +1,6 @@
 """Batch jobs that read raw or saved lines and write their results.
 
-Each job writes into a new output folder and refuses an existing one:
+Most jobs write into a new output folder and refuse an existing one:
 
 * ``table/``       the result as Parquet; the returned DataFrame reads it
                    back, so later actions do not recompute the job
@@ -18,16 +18,18 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.javaish import java_trim
 from earshot.functions.tuples import tuple_line
 from earshot.operators import centers as center_ops
-from earshot.operators import minhash, plays, sets, similarity, words
+from earshot.operators import minhash, plays, recommend, refinement, sets, similarity, words
+from earshot.plans import versions
+from earshot.plans.versions import path_exists
 from earshot.sources import drops, saved
-from earshot.sources.centers import rejected_center_files
-from earshot.sources.sink import write_lines
+from earshot.sources.centers import HEADER_LINE_NO, rejected_center_files
+from earshot.sources.sink import write_line_files, write_lines
 from earshot.sources.tables import LISTENS_SCHEMA
 
 
@@ -38,14 +40,8 @@ class JobResult:
     report: dict = field(default_factory=dict)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _new_folder(spark: SparkSession, out_dir: str) -> None:
-    if _path_exists(spark, out_dir):
+    if path_exists(spark, out_dir):
         raise FileExistsError(f"output folder already exists: {out_dir}")
 
 
@@ -173,6 +169,36 @@ def centers_load_job(spark: SparkSession, center_lines: DataFrame, out_dir: str)
     return _finished(table, out_dir, {"centers": table.count()})
 
 
+def center_refinement_job(
+    spark: SparkSession, center_lines: DataFrame, members: DataFrame, columns: DataFrame, listens: DataFrame, out_dir: str
+) -> JobResult:
+    """Centers refined by k-means over their members' play counts, also written as center files with their old headers.
+
+    Rejected center files go to the quarantine.  ``files/`` holds the new
+    center files; :func:`earshot.sources.sink.read_line_files` reads them back.
+    """
+    _new_folder(spark, out_dir)
+    rejected_center_files(center_lines).write.parquet(os.path.join(out_dir, "quarantine"))
+    points = refinement.member_points(members, columns, listens)
+    table = _save_table(
+        spark, refinement.refine_centers(center_ops.read_centers(center_lines), points), os.path.join(out_dir, "table")
+    )
+    headers = center_lines.where(F.col("line_no") == HEADER_LINE_NO).join(table.select("file").distinct(), "file", "left_semi")
+    place = F.row_number().over(Window.partitionBy("file").orderBy("center_key")) + HEADER_LINE_NO
+    rows = table.select("file", place.cast("bigint").alias("line_no"), F.concat_ws(",", "center_key", F.col("coords").cast("array<string>")).alias("line"))
+    write_line_files(headers.select("file", "line_no", "line").unionByName(rows), os.path.join(out_dir, "files"))
+    return _finished(table, out_dir, {"centers": table.count()})
+
+
+def artist_recommendations_job(
+    spark: SparkSession, listens: DataFrame, out_dir: str, k: int = 10, max_distance: float = 0.85
+) -> JobResult:
+    """Each listener's ``k`` recommended artists; reports how many listeners have any."""
+    _new_folder(spark, out_dir)
+    table = _save_table(spark, recommend.artist_recommendations(listens, k, max_distance), os.path.join(out_dir, "table"))
+    return _finished(table, out_dir, {"listeners": table.select("user_id").distinct().count()})
+
+
 def word_count_job(spark: SparkSession, text_lines: DataFrame, out_dir: str, text_col: str = "line") -> JobResult:
     """Occurrences of each word, written as ``(word,n)`` lines."""
     _new_folder(spark, out_dir)
@@ -207,7 +233,7 @@ def ingest_listen_lines(spark: SparkSession, listen_lines: DataFrame, table_dir:
     """
     at = {name: os.path.join(table_dir, name) for name in ("files", "plays", "quarantine", "recorded")}
     last = 0
-    if _path_exists(spark, at["recorded"]):
+    if path_exists(spark, at["recorded"]):
         last = spark.read.schema("load_id bigint").parquet(at["recorded"]).agg(F.max("load_id")).first()[0] or 0
     own = {name: os.path.join(path, f"load_id={last + 1}") for name, path in at.items()}
     files = listen_lines.select("file").distinct().join(_loads(spark, at["files"], "file string", last), "file", "left_anti")
@@ -225,35 +251,59 @@ def ingest_listen_lines(spark: SparkSession, listen_lines: DataFrame, table_dir:
     return JobResult(_loads(spark, at["plays"], _PLAYS, last), table_dir, {"loaded_files": loaded})
 
 
+def _next_version(table: DataFrame, quarantines: dict[str, DataFrame], table_dir: str) -> JobResult:
+    """Write a table and what could not be loaded for it as the next version, then make it the current one."""
+    spark = table.sparkSession
+    version = versions.current_version(spark, table_dir) + 1
+    for name, lines in quarantines.items():
+        lines.write.mode("overwrite").parquet(versions.version_path(table_dir, version, name))
+    path = versions.version_path(table_dir, version)
+    table.write.mode("overwrite").parquet(path)
+    versions.record_version(spark, table_dir, version)
+    written = spark.read.parquet(path)
+    return JobResult(written, table_dir, {"version": version, "artists": written.count()})
+
+
 def incremental_listener_sets(
-    spark: SparkSession, stored_set_lines: DataFrame, listen_lines: DataFrame, out_dir: str
+    spark: SparkSession, stored_set_lines: DataFrame, listen_lines: DataFrame, table_dir: str
 ) -> JobResult:
-    """Stored sets united with the trimmed listeners of new drops, as a new version.
+    """Stored sets united with the trimmed listeners of new drops, as the next version of the table.
 
-    Empty users are dropped on both sides; an artist only stored keeps its
-    set.  Re-running on the same inputs gives the same table.
+    The first version starts from the saved set lines, every later one from
+    the version before and any set lines given.  Empty users are dropped on
+    all sides; an artist only stored keeps its set.  Running again on the same
+    inputs gives the same table.
     """
-    _new_folder(spark, out_dir)
-    saved.set_lines_quarantine(stored_set_lines).write.parquet(os.path.join(out_dir, "quarantine_sets"))
-    drops.invalid_drop_lines(listen_lines).write.parquet(os.path.join(out_dir, "quarantine_drops"))
-    stored = sets.set_edges(saved.parse_set_lines(stored_set_lines))
+    stored = saved.parse_set_lines(stored_set_lines).select("artist", "users")
+    before = versions.read_current(spark, table_dir)
+    if before is not None:
+        stored = stored.unionByName(before.select("artist", "users"))
     new = drops.drop_edges(listen_lines).select("artist", java_trim(F.col("user_id")).alias("user_id"))
-    new = new.where(F.col("user_id") != F.lit(""))
-    table = _save_table(spark, sets.merge_listener_sets(stored, new), os.path.join(out_dir, "table"))
-    return _finished(table, out_dir, {"artists": table.count()})
+    merged = sets.merge_listener_sets(sets.set_edges(stored), new.where(F.col("user_id") != F.lit("")))
+    quarantines = {
+        "quarantine_sets": saved.set_lines_quarantine(stored_set_lines),
+        "quarantine_drops": drops.invalid_drop_lines(listen_lines),
+    }
+    return _next_version(merged, quarantines, table_dir)
 
 
 def incremental_signatures(
-    spark: SparkSession, stored_signature_lines: DataFrame, listen_lines: DataFrame, out_dir: str
+    spark: SparkSession, stored_signature_lines: DataFrame, listen_lines: DataFrame, table_dir: str
 ) -> JobResult:
-    """Stored signatures folded with the plays of new drops, as a new version."""
-    _new_folder(spark, out_dir)
-    saved.signature_lines_quarantine(stored_signature_lines).write.parquet(os.path.join(out_dir, "quarantine_signatures"))
-    drops.invalid_drop_lines(listen_lines).write.parquet(os.path.join(out_dir, "quarantine_drops"))
-    stored = saved.parse_signature_lines(stored_signature_lines)
+    """Stored signatures folded with the plays of new drops, as the next version of the table.
+
+    Starts from the version before, like :func:`incremental_listener_sets`.
+    """
+    stored = saved.parse_signature_lines(stored_signature_lines).select("artist", "signature")
+    before = versions.read_current(spark, table_dir)
+    if before is not None:
+        stored = stored.unionByName(before.select("artist", "signature"))
     new = drops.drop_edges(listen_lines).select("artist", java_trim(F.col("user_id")).alias("user_id"))
-    table = _save_table(spark, sets.merge_signatures_with_edges(stored, new.distinct()), os.path.join(out_dir, "table"))
-    return _finished(table, out_dir, {"artists": table.count()})
+    quarantines = {
+        "quarantine_signatures": saved.signature_lines_quarantine(stored_signature_lines),
+        "quarantine_drops": drops.invalid_drop_lines(listen_lines),
+    }
+    return _next_version(sets.merge_signatures_with_edges(stored, new.distinct()), quarantines, table_dir)
 
 
 # Reference SQL (DuckDB, tables as views) for the jobs' result tables.

@@ -7,9 +7,11 @@ use :mod:`earshot.functions.tuples`.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import centers, minhash, pairs, plays, quality, sets, similarity, sketches, words
+from earshot.operators import centers, history, minhash, pairs, plays, quality, refinement, sets, similarity, sketches, words
 from earshot.sources import drops, saved
 from earshot.session import DEFAULT_ANCHOR
 from earshot.sources.tables import read_listens, read_table
@@ -290,6 +292,25 @@ def center_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return centers.center_file_validation(_center_lines(spark, tables_dir))
 
 
+def center_member_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each center's members played, with the artists' places in the center file."""
+    members, columns = (read_table(spark, tables_dir, name) for name in ("center_members", "center_columns"))
+    return refinement.member_profiles(members, centers.read_centers(_center_lines(spark, tables_dir)), columns, _listens(spark, tables_dir))
+
+
+# -- listening over time -----------------------------------------------------
+
+
+def listening_sessions(spark: SparkSession, tables_dir: str, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Each listener's plays split at pauses of more than half an hour."""
+    return history.listening_sessions(_listens(spark, tables_dir), pause)
+
+
+def weekly_artist_chart(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The most played artists of every week, with their place in the week before."""
+    return history.weekly_artist_chart(_listens(spark, tables_dir), k)
+
+
 # -- similar pairs -----------------------------------------------------------
 
 

@@ -7,7 +7,9 @@ outputs as multisets of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.tuples import tuple_line
@@ -23,15 +25,21 @@ def write_tuples(df: DataFrame, path: str, layout: str, key: str, value: str, mo
     write_lines(df.select(tuple_line(layout, key, value)), path, mode)
 
 
+def _decoded(path: Column) -> Column:
+    """A path without its percent escapes; a plus sign is no escape."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``file, line_no, line`` rows, the form that all line parsers take.
 
-    ``path`` is a file, a folder or a glob; lines end at a line feed.  Tasks
-    read large files in blocks, so a line's number is its place within its
-    block plus the lines of the blocks before.
+    ``path`` is a file, a folder or a glob.  A line feed, a carriage return or
+    both together end a line, and a byte-order mark at a file's start is
+    dropped.  Tasks read large files in blocks, so a line's number is its
+    place within its block plus the lines of the blocks before.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"),
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        _decoded(F.col("_metadata.file_path")).alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_at"),
         F.col("value").alias("line"),
@@ -41,3 +49,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     nth = F.row_number().over(Window.partitionBy("file", "_block").orderBy("_at"))
     numbered = raw.withColumn("_nth", nth).join(blocks.withColumn("_before", before), ["file", "_block"])
     return numbered.select("file", (F.col("_before") + F.col("_nth")).alias("line_no"), "line")
+
+
+def write_line_files(lines: DataFrame, path: str) -> None:
+    """Write ``file, line_no, line`` rows to a new folder, as one text file for each ``file`` in a folder named after it."""
+    in_order = lines.select("file", "line_no", "line").repartition("file").sortWithinPartitions("file", "line_no")
+    in_order.select("file", "line").write.partitionBy("file").text(path)
+
+
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file, line_no, line`` rows of the files that :func:`write_line_files` wrote, under the names they had."""
+    lines = read_lines(spark, path)
+    return lines.withColumn("file", _decoded(F.regexp_extract("file", "/file=([^/]*)/[^/]*$", 1)))
+
+
+def read_text_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """``source, file, line_no, line`` of several folders of line files, ``folders`` giving the path of each source."""
+    parts = [read_line_files(spark, path).select(F.lit(source).alias("source"), "*") for source, path in folders.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators import similarity, sketches
 from earshot.plans import jobs, stream_runs
-from earshot.sources import centers, drops, sink
+from earshot.sources import centers, saved, sink
 from earshot.sources.tables import LISTENS_SCHEMA
 from earshot.streaming import queries as sq
 from tests.conftest import lines_df, listens_df
@@ -71,6 +71,7 @@ def test_missing_anchor_fails_even_a_count(spark):
         similarity.minhash_to_anchor,
         similarity.exact_vs_minhash_to_anchor,
         similarity.anchor_shared_listeners,
+        sketches.estimated_jaccard_to_anchor,
     ):
         with pytest.raises(Exception, match="anchor artist not found"):
             query(listens, "Nobody").count()
@@ -85,20 +86,38 @@ def test_sketched_audiences(spark):
     assert got.keys() == sizes.keys() and all(abs(got[a] / n - 1) < 0.05 for a, n in sizes.items())
 
 
-def test_text_files_keep_their_line_numbers(spark, tmp_path):
-    lines = [f"user_{i}\t2009-05-01T10:00:00Z\ta\tArtist {i % 3}\r" if i % 7 else f"bad {i}" for i in range(3000)]
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "drop.tsv").write_text("\n".join(lines) + "\n", newline="")
-    (tmp_path / "in" / "short.tsv").write_text("bad", newline="")
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize("block", [97, 10000])
+def test_text_files_keep_their_line_numbers(spark, tmp_path, end, block):
+    lines = [f"user_{i}\t2009-05-01T10:00:00Z\ta\tÄrtist {i % 3}" if i % 7 else f"bad {i}" * (i % 2) for i in range(300)]
+    folder = tmp_path / "in" / "a b+c%41"
+    folder.mkdir(parents=True)
+    (folder / "drop.tsv").write_text("\ufeff" + end.join(lines) + end, newline="")
+    (folder / "short.tsv").write_text("bad", newline="")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
     try:
-        got = sink.read_lines(spark, str(tmp_path / "in"))
-        assert {(r.line_no, r.line) for r in got.where(F.col("file").endswith("drop.tsv")).collect()} == set(enumerate(lines, 1))
-        bad = drops.invalid_drop_lines(got).select(F.element_at(F.split("file", "/"), -1), "line_no").collect()
-        assert {tuple(r) for r in bad} == {("short.tsv", 1), *(("drop.tsv", i + 1) for i in range(0, 3000, 7))}
+        got = sink.read_lines(spark, str(tmp_path / "in")).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {"/" + r.file.removeprefix("file:").lstrip("/") for r in got} == {f"{folder}/{name}" for name in ("drop.tsv", "short.tsv")}
+    assert sorted((r.line_no, r.line) for r in got if r.file.endswith("drop.tsv")) == list(enumerate(lines, 1))
+
+
+def test_line_files_keep_their_names(spark, tmp_path):
+    rows = [("in/a b=c%2F+é.tsv", 1, " x\t\"\\ "), ("in/a b=c%2F+é.tsv", 2, ""), ("7", 2, "late"), ("7", 1, "\ufeffone\rtwo\r")]
+    sink.write_line_files(spark.createDataFrame(rows, "file string, line_no bigint, line string"), str(tmp_path / "out"))
+    got = sink.read_text_folders(spark, {"some": str(tmp_path / "out"), "again": str(tmp_path / "out")})
+    want = [*rows[:2], ("7", 1, "one"), ("7", 2, "two"), ("7", 3, "late")]
+    assert sorted(map(tuple, got.collect())) == sorted((source, *r) for source in ("some", "again") for r in want)
+
+
+def test_saved_files_with_other_line_ends_load(spark, tmp_path):
+    (tmp_path / "sets").write_text("(A, B,[u1, u2])\r\n(C,[])\r\n", newline="")
+    (tmp_path / "centers").write_text('"","V4"\r\n"1",0.5\r\n', newline="")
+    sets = saved.parse_set_lines(sink.read_lines(spark, str(tmp_path / "sets"))).collect()
+    assert sorted((r.artist, r.users) for r in sets) == [("A, B", ["u1", "u2"]), ("C", [])]
+    assert [r.coords for r in centers.parse_center_lines(sink.read_lines(spark, str(tmp_path / "centers"))).collect()] == [[0.5]]
 
 
 @pytest.mark.parametrize("stopped_at", [0, 1, 2, 3])

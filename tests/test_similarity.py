@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,32 +7,57 @@ from earshot.operators import plays, similarity
 from tests.conftest import listens_df
 
 
-def _wilco_log(spark):
-    # A made-up two-listener log shaped like the sample play log.
-    rows = [("user_001000", "Wilco")] * 34 + [("user_001000", "The Shins")] * 6
-    for a, n in [("Desafinado", 10), ("Masomenos", 7), ("Deep Dish", 2)]:
-        rows += [("user_001000", a), ("user_000001", a)] * (n // 2) + [("user_000001", a)] * (n % 2)
-    rows += [("user_000001", f"Other {i}") for i in range(16)]
-    return listens_df(spark, rows)
+ANCHOR = "Quiet Harbour"
 
+# Audiences that share 8, 6, 3, 1 and 0 of the anchor's eight listeners.
+AUDIENCES = {
+    ANCHOR: range(8),
+    "Same Crowd": range(8),
+    "Most of Them": range(2, 8),
+    "Half, and Others": range(5, 12),
+    "One in Common": range(7, 20),
+    "Strangers": range(20, 25),
+}
 
-def test_exact_and_minhash_distances_to_anchor(spark):
-    log = _wilco_log(spark)
-    exact = {r[0]: r[1] for r in similarity.jaccard_to_anchor(log, "Wilco").collect()}
-    assert exact["Wilco"] == 0.0 and exact["The Shins"] == 0.0
-    assert exact["Desafinado"] == 0.5 and exact["Deep Dish"] == 0.5
-    assert exact["Other 3"] == 1.0
-    est = {r[0]: (r[1], r[2]) for r in similarity.minhash_to_anchor(log, "Wilco").collect()}
-    assert est["The Shins"] == (20, 0.0)
-    assert est["Masomenos"] == (14, 0.30000000000000004)
-    assert est["Other 0"][1] == 1.0
 
+def _log(spark):
+    """Every listener plays an artist once more for each digit of their number."""
+    return listens_df(spark, [(f"listener {u}", a) for a, users in AUDIENCES.items() for u in users for _ in str(u)])
+
+
+def _exact(name):
+    one, other = set(AUDIENCES[ANCHOR]), set(AUDIENCES[name])
+    return 1.0 - len(one & other) / len(one | other)
+
+
+def _matches(name):
+    """Agreeing slots of two signatures, computed from the slots' definition."""
+    primes = [n for n in range(2, 174) if all(n % d for d in range(2, n))]
+
+    def java_hash(text):
+        h = 0
+        for c in text:
+            h = (31 * h + ord(c)) & 0xFFFFFFFF
+        return h - (h >> 31 << 32)
 
-def test_distance_arithmetic_order():
-    import pyspark.sql.functions as F  # noqa: F401
+    def slot(artist, i):
+        values = [primes[i] * java_hash(f"listener {u}") + primes[i + 20] for u in AUDIENCES[artist]]
+        return min(int(math.fmod(math.fmod(v, 1009), 1000)) for v in values)
 
-    assert 1.0 - 2 / 11 == 0.8181818181818181
-    assert 1.0 - 1 / 6 == 0.8333333333333334
+    return sum(slot(ANCHOR, i) == slot(name, i) for i in range(20))
+
+
+def test_exact_and_minhash_distances_to_anchor(spark):
+    log = _log(spark)
+    assert dict(similarity.jaccard_to_anchor(log, ANCHOR).collect()) == {a: _exact(a) for a in AUDIENCES}
+    estimates = {r.artist: (r.matches, r.distance) for r in similarity.minhash_to_anchor(log, ANCHOR).collect()}
+    assert estimates == {a: (_matches(a), 1.0 - _matches(a) / 20) for a in AUDIENCES}
+
+
+def test_distances_subtract_the_similarity(spark):
+    """``1 - 2/11`` and ``9/11`` differ in their last digit."""
+    log = listens_df(spark, [(f"u{i}", "A") for i in range(6)] + [(f"u{i}", "B") for i in range(4, 11)])
+    assert dict(similarity.jaccard_to_anchor(log, "A").collect())["B"] == 0.8181818181818181
 
 
 def test_jaccard_cases(spark):
@@ -52,29 +79,25 @@ def test_limits_strict_and_inclusive(spark):
 
 
 def test_minhash_limit_is_inclusive(spark):
-    log = _wilco_log(spark)
-    est = similarity.minhash_to_anchor(log, "Wilco")
-    limit = est.where("artist = 'Masomenos'").collect()[0]["distance"]
-    kept = {r[0] for r in similarity.close_artists_minhash(log, "Wilco", limit).collect()}
-    assert "Masomenos" in kept
+    log = _log(spark)
+    limit = 1.0 - _matches("Half, and Others") / 20
+    kept = dict(similarity.close_artists_minhash(log, ANCHOR, limit).collect())
+    assert kept == {a: 1.0 - _matches(a) / 20 for a in AUDIENCES if 1.0 - _matches(a) / 20 <= limit}
+    assert "Half, and Others" in kept
 
 
 def test_missing_anchor_fails_but_lookup_is_empty(spark):
-    log = _wilco_log(spark)
-    assert plays.lookup_artist_plays(log, "wilco").count() == 0
-    with pytest.raises(Exception, match="anchor artist not found"):
-        similarity.jaccard_to_anchor(log, "wilco").collect()
-    with pytest.raises(Exception, match="anchor artist not found"):
-        similarity.minhash_to_anchor(log, "wilco").collect()
-
-
-def test_shared_listeners_and_sets(spark):
-    log = _wilco_log(spark)
-    shared = {r["artist"]: (r["shared"], r["n_users"], r["anchor_users"]) for r in similarity.anchor_shared_listeners(log, "Wilco").collect()}
-    assert shared["Wilco"] == (1, 1, 1)
-    assert "Other 1" not in shared
-    sets = {r["artist"]: r["users"] for r in plays.listener_sets(log).collect()}
-    assert sets["Desafinado"] == ["user_000001", "user_001000"]
+    log = _log(spark)
+    assert plays.lookup_artist_plays(log, ANCHOR.lower()).count() == 0
+    for distance in (similarity.jaccard_to_anchor, similarity.minhash_to_anchor):
+        with pytest.raises(Exception, match="anchor artist not found"):
+            distance(log, ANCHOR.lower()).collect()
+
+
+def test_shared_listeners(spark):
+    got = {r.artist: (r.shared, r.n_users, r.anchor_users) for r in similarity.anchor_shared_listeners(_log(spark), ANCHOR).collect()}
+    shared = {a: len(set(users) & set(range(8))) for a, users in AUDIENCES.items()}
+    assert got == {a: (n, len(AUDIENCES[a]), 8) for a, n in shared.items() if n}
 
 
 def test_padded_user_is_separate_on_exact_path(spark):

@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 import duckdb
 import pytest
 
-from earshot.operators import centers, minhash, pairs, plays, quality, sets, similarity, words
+from earshot.operators import centers, history, minhash, pairs, plays, quality, sets, similarity, words
 from earshot.plans import reports
 from earshot.sources import drops, saved
 
@@ -28,6 +28,8 @@ CASES = [
     (reports.center_file_validation, centers.CENTER_FILE_VALIDATION_SQL),
     (reports.top_words, words.TOP_WORDS_SQL),
     (reports.all_pairs_minhash, pairs.ALL_PAIRS_MINHASH_SQL),
+    (reports.listening_sessions, history.LISTENING_SESSIONS_SQL),
+    (reports.weekly_artist_chart, history.WEEKLY_ARTIST_CHART_SQL),
 ]
 
 TABLES = ["listens", "listen_lines", "set_lines", "signature_lines", "center_lines", "center_members", "text_lines"]
