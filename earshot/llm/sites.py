@@ -9,9 +9,11 @@ page then loses its branches of low importance, and single texts that most
 pages repeat in the same place.
 
 What a page's own markup says about a branch comes first: scripts, menus,
-footers, forms, adverts, notices and comments go.  Where the markup names an
-article, other branches stay if the site's tree shows that they are content;
-those that too few pages have to tell go.
+footers, forms, adverts, notices and comments go.  Words in a class are weak
+evidence, as a layout may be called ``has-sidebar``, so they never remove the
+branch that holds the page's main text.  Where the markup names an article,
+other branches stay if the site's tree shows that they are content; those that
+too few pages have to tell go.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ LEAST_PAGES = 3
 # What the texts count for in a node's importance; the rest is for the arrangement of its children.
 CONTENT_SHARE = 0.9
 
+# Elements nested deeper than this count as neighbors, which bounds the work for each text.
+MOST_LEVELS = 40
+
 _ATTRIBUTES = r"""(?:[^"'>]++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+(?:>|\Z)"""
 # Elements whose content is not markup, comments and declarations, and other tags.
 _TOKEN = re.compile(
@@ -57,12 +62,12 @@ _FLOW_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre tab
 # Words in a class, id or role that name a part of the frame.
 _FRAME_WORDS = frozenset(
     """
-    ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer
-    footer gdpr login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted
-    promotion related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar
-    widget
+    ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies disclaimer footer gdpr login
+    menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted promotion related
+    search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget
     """.split()
 )
+_COMMENT_WORDS = frozenset("comment comments replies respond".split())
 _HEADER_WORDS = frozenset("header masthead topbar".split())
 _NAMED = re.compile(r"""(?:^|\s)(class|id|role|itemprop|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
 
@@ -80,32 +85,63 @@ _CLOSES = {
 
 
 @functools.lru_cache(100_000)
-def _role(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
-    """``(name, frame, header, article)``: a node's name in the tree, and what its markup says it is."""
+def _role(tag: str, attributes: str) -> tuple[str, bool, bool, bool, bool]:
+    """``(name, frame, doubtful, header, article)``: a node's name in the tree, and what its markup says it is.
+
+    ``doubtful`` nodes are part of the frame by a word in their class, id or role alone.
+    """
     named = {k.lower(): v.strip("\"'").lower() for k, v in _NAMED.findall(attributes)}
-    words = set(re.findall(r"[a-z]+", " ".join(named.get(k, "") for k in ("class", "id", "role"))))
+    names = " ".join(named.get(k, "") for k in ("class", "id", "role"))
+    words = set(re.findall(r"[a-z]+", names))
     article = tag in _ARTICLE_TAGS or named.get("role") in _ARTICLE_TAGS or named.get("itemprop") == "articlebody"
     hidden = "hidden" in named or named.get("aria-hidden") == "true"
-    frame = tag in _FRAME_TAGS or hidden or (tag not in ("html", "body") and bool(words & _FRAME_WORDS))
+    if article:  # an article's class lists its topics and layout, so only a whole name tells
+        words = set(re.split(r"[\s_-]+(?:body|content)\b|\s+", names))
+    elif tag in ("html", "body"):
+        words = set()
+    frame = tag in _FRAME_TAGS or hidden or bool(words & _COMMENT_WORDS)
     header = tag == "header" or bool(words & _HEADER_WORDS)
-    return f"{tag}.{named.get('class', '')}", frame, header, article and not frame
+    return f"{tag}.{named.get('class', '')}", frame, bool(words & _FRAME_WORDS), header, article and not frame
 
 
 class _Node:
-    __slots__ = ("tag", "path", "parent", "frame", "article", "flow", "children")
+    __slots__ = ("tag", "path", "parent", "level", "frame", "doubts", "article", "flow", "children")
 
     def __init__(self, tag: str, name: str, parent: _Node | None) -> None:
         self.tag, self.parent, self.children = tag, parent, []
         self.path = xxhash.xxh64_intdigest(f"{parent.path if parent else ''}/{name}") - (1 << 63)
+        self.level = parent.level + 1 if parent else 0
         self.frame = parent.frame if parent else False
+        self.doubts: tuple[_Node, ...] = parent.doubts if parent else ()  # doubtful branches around it, the outermost first
         self.article = parent.article if parent else False
         self.flow = False
 
 
+def _trusted(blocks: list[tuple[str, _Node]], articles: list[_Node]) -> list[tuple[str, _Node]]:
+    """The blocks outside doubtful branches.
+
+    A doubtful branch with most of the text is no part of the frame, unless the page has an article outside of all such branches.
+    """
+    sizes: dict[int, int] = {}
+    for said, node in blocks:
+        for branch in node.doubts:
+            sizes[id(branch)] = sizes.get(id(branch), 0) + len(said)
+    most = sum(len(said) for said, _ in blocks) / 2
+    cleared: set[int] = set()
+    outside = lambda node: all(id(branch) in cleared for branch in node.doubts)
+    for branch in sorted({id(b): b for _, node in blocks for b in node.doubts}.values(), key=lambda b: b.level):
+        if any(map(outside, articles)):
+            break
+        if sizes[id(branch)] > most:
+            cleared.add(id(branch))
+    return [(said, node) for said, node in blocks if outside(node)]
+
+
 def read_page(html: str) -> list[tuple[str, _Node]]:
     """The page's blocks of text in order, each with the element that holds it."""
     root = node = _Node("", "", None)
     blocks: list[tuple[str, _Node]] = []
+    articles: list[_Node] = []
     text: list[str] = []
 
     def close_block() -> None:
@@ -129,7 +165,7 @@ def read_page(html: str) -> list[tuple[str, _Node]]:
             continue
         if tag in _INLINE:
             # An inline element is only followed where its markup takes it out of the text.
-            if not token[2] and _role(tag, token[4] if tag != "a" else "")[1] or node.tag in _INLINE:
+            if not token[2] and any(_role(tag, token[4] if tag != "a" else "")[1:3]) or node.tag in _INLINE:
                 if token[2]:
                     if node.tag == tag:
                         node = node.parent
@@ -154,17 +190,22 @@ def read_page(html: str) -> list[tuple[str, _Node]]:
             up = up.parent
         if up.tag in ends:
             node = up.parent
-        name, frame, header, article = _role(tag, token[4])
-        node.children.append(name)
-        inner = _Node(tag, name, node)
-        inner.frame |= frame or (header and not node.article)
+        name, frame, doubtful, header, article = _role(tag, token[4])
+        outer = node if node.level < MOST_LEVELS else node.parent
+        outer.children.append(name)
+        inner = _Node(tag, name, outer)
+        inner.frame |= node.frame or frame or (tag == "header" and not node.article)
+        if doubtful or (header and not node.article):
+            inner.doubts = (*node.doubts, inner)
         inner.article |= article
+        if article and not inner.frame:
+            articles.append(inner)
         inner.flow = node.article and (node.flow or node.tag in _ARTICLE_TAGS) and tag in _FLOW_TAGS or article
         node = inner
     if at < len(html) and not node.frame:
         text.append(html[at:])
     close_block()
-    return blocks
+    return _trusted(blocks, articles)
 
 
 def _mark(said: str) -> int:
@@ -249,8 +290,8 @@ def main_text(html: str, frame: set[int], content: Set[int] = frozenset()) -> st
         ]
     kept = [x for x in blocks if not any(up.path in frame and not up.flow for up in _ancestors(x[1]))] or blocks
     own = [x for x in kept if x[1].path ^ _mark(x[0]) not in frame]
-    # A page that mostly repeats others is a copy of them, and whole.
-    return " ".join(said for said, _ in (own if 2 * len(own) >= len(kept) else kept))
+    # A page with nothing of its own is a copy of others, and whole.
+    return " ".join(said for said, _ in own or kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -267,13 +308,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [
-                main_text(html or "", set(frame or ()), set(content or ()))
-                for html, frame, content in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))
-            ]
+            sites: dict[str, tuple[set[int], set[int]]] = {}
+            texts = []
+            for row, (html, host) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
+                if host not in sites:
+                    sites[host] = set(batch.column(4)[row].as_py() or ()), set(batch.column(5)[row].as_py() or ())
+                texts.append(main_text(html or "", *sites[host]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     own = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), _host(pages).alias("_host"))
     kind = pages.schema["page_id"].dataType.simpleString()
-    joined = own.join(frames, "_host", "left").select("page_id", "url", "html", "branches", "content")
+    joined = own.join(frames, "_host", "left").select("page_id", "url", "html", "_host", "branches", "content")
     return joined.mapInArrow(extract, f"page_id {kind}, url string, text string")

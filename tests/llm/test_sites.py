@@ -14,6 +14,37 @@ def test_markup_names_the_article():
     assert main_text(ARTICLE, set()) == "A title Bold & <plain> line a < b and more See it"
 
 
+LONG = "The main text of this page is longer than the rest."
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f'<article class="post has-sidebar category-social"><p>{LONG}</p></article>',
+        f'<div class="has-sidebar"><article class="post">{LONG}</article><div class="sidebar"><article>Short</article></div></div>',
+        f'<article class="tag-ads">{LONG}</article><div class="related-posts"><article>{LONG} Or so.</article></div>',
+        f'<div id="page" class="with-banner"><div class="no-menu"><p>{LONG}</p><div class="menu">Home</div></div></div>',
+        f'<main class="widget-layout">{LONG}</main><div class="comments"><article class="comment-body">{LONG * 3}</article></div>',
+        f'<div class="text">{LONG}</div><div class="comments"><article>{LONG * 3}</article></div>',
+        f'<article>{LONG}</article><article class="comment">First!</article><div class="ad">{LONG * 3}</div>',
+    ],
+)
+def test_class_words_never_remove_the_main_text(html):
+    assert main_text(html, set()) == LONG
+
+
+def test_adverts_beside_an_empty_article_stay_out():
+    assert main_text('<div class="ad">Buy this</div><article></article>', set()) == ""
+
+
+def test_deeply_nested_pages(spark):
+    html = "".join(f"<div>text {i}" for i in range(4000))
+    pages = spark.createDataFrame([(i, "http://deep.example/", html + f"<p>{i}") for i in range(2)], "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert texts == {i: " ".join([*(f"text {n}" for n in range(4000)), str(i)]) for i in range(2)}
+    assert main_text("<div>" * 100_000 + "end", set()) == "end"
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
@@ -50,6 +81,14 @@ def test_site_tree_finds_unmarked_frames(spark):
     assert got == expected
 
 
+def test_repeated_rules_outweigh_no_page(spark):
+    """Texts that every page repeats go, however little else a page says."""
+    rules = "".join(f"<p>House rule number {n}</p>" for n in range(4))
+    rows = [(i, "http://short.example/", f"<article><h1>Title {i}</h1><p>One sentence {i}.</p>{rules}</article>") for i in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {i: f"Title {i} One sentence {i}." for i in range(6)}
+
+
 def test_articles_that_recur_on_a_site_stay(spark):
     rows = [(i, "http://site.example/", ARTICLE) for i in range(6)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
