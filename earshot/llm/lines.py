@@ -14,11 +14,8 @@ from pyspark.sql import functions as F
 
 from earshot.llm.textbuf import free_name
 
-MIN_SITES = 10
-
-# A line of so many characters, some 35 words, is not written twice by chance, so that fewer sites tell that it is shared.
-LONG_LINE = 200
-MIN_SITES_LONG = 3
+# Near copies of a text carry its lines to a few sites; a line on so many sites is boilerplate, whatever its length.
+MIN_SITES = 8
 
 # Sketches of 2**10 registers err by about 3 %; estimates within this share of the limit are counted exactly.
 SKETCH_BITS = 10
@@ -26,35 +23,31 @@ NEAR = 0.2
 
 
 def _line_hashes(documents: DataFrame, site: str) -> DataFrame:
-    """``doc_id, pos, site, line``: a hash for each line that has a visible character, odd for long lines."""
-    lines = F.split(F.col("text").cast("string"), "\n")
-    is_long = lambda line: (F.length(F.trim(line)) >= LONG_LINE).cast("long")
-    hashes = F.transform(
-        lines, lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line)).bitwiseAND(F.lit(-2)).bitwiseOR(is_long(line)))
-    )
+    """``doc_id, body, pos, site, line``: a hash for each line that has a visible character; ``body`` is the text's hash."""
+    text = F.col("text").cast("string")
+    hashes = F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
     return documents.select(
-        "doc_id", F.col(site).cast("string").alias("site"), F.posexplode(hashes).alias("pos", "line")
+        "doc_id", F.xxhash64(text).alias("body"), F.col(site).cast("string").alias("site"), F.posexplode(hashes).alias("pos", "line")
     ).where(F.col("line").isNotNull())
 
 
 def spread_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``line, first``: hashes of lines on at least ``min_sites`` sites, and the first place of each.
 
-    For lines of ``LONG_LINE`` characters ``MIN_SITES_LONG`` sites are enough.  A document without a site adds none.  ``first`` is the smallest pair of
-    ``doc_id`` and line number.
+    A document without a site adds none.  ``first`` is the smallest triple of
+    ``doc_id``, hash of the text and line number.
     """
     lines = _line_hashes(documents, site)
     sketched = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
-        F.min(F.struct("doc_id", "pos")).alias("first"),
+        F.min(F.struct("doc_id", "body", "pos")).alias("first"),
     )
-    least = F.when(F.col("line").bitwiseAND(F.lit(1)) == 1, min(min_sites, MIN_SITES_LONG)).otherwise(min_sites)
-    candidates = sketched.where(F.col("sites") >= least * (1 - NEAR))
-    sure = candidates.where(F.col("sites") > least * (1 + NEAR))
-    near = candidates.where(F.col("sites") <= least * (1 + NEAR))
+    candidates = sketched.where(F.col("sites") >= min_sites * (1 - NEAR))
+    sure = candidates.where(F.col("sites") > min_sites * (1 + NEAR))
+    near = candidates.where(F.col("sites") <= min_sites * (1 + NEAR))
     exact = (
         lines.select("line", "site").join(near.select("line"), "line", "left_semi").distinct()
-        .groupBy("line").agg(F.count("site").alias("sites")).where(F.col("sites") >= least)
+        .groupBy("line").agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites)
     )
     return sure.select("line", "first").unionByName(near.join(exact.select("line"), "line", "left_semi").select("line", "first"))
 
@@ -62,26 +55,28 @@ def spread_lines(documents: DataFrame, site: str = "source", min_sites: int = MI
 def remove_spread_lines(
     documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES, removed: str | None = None
 ) -> DataFrame:
-    """``documents`` without the lines that at least ``min_sites`` sites share, or fewer if the line is long.
+    """``documents`` without the lines that at least ``min_sites`` sites share.
 
     Every shared line stays in its first place, so no content is lost
     altogether.  Lines are compared without surrounding spaces; blank lines,
     texts without shared lines and null texts stay as they are.  A text whose
-    lines all go becomes empty.  ``removed`` names a further column for the
-    number of lines taken out.
+    lines all go becomes empty.  Rows with one ``doc_id``, or none, are told
+    apart by their texts; repeated rows lose the same lines.  ``removed``
+    names a further column for the number of lines taken out.
     """
     spread = spread_lines(documents, site, min_sites)
-    cut = free_name(documents, "cut")
+    cut, owner, body = (free_name(documents, name) for name in ("cut", "owner", "body"))
     places = (
         _line_hashes(documents, site)
         .join(spread, "line")
-        .where((F.col("first.doc_id") != F.col("doc_id")) | (F.col("first.pos") != F.col("pos")))
-        .groupBy("doc_id")
+        .where(F.col("first") != F.struct("doc_id", "body", "pos"))
+        .groupBy(F.col("doc_id").alias(owner), F.col("body").alias(body))
         .agg(F.collect_set("pos").alias(cut))
     )
-    lines = F.split(F.col("text").cast("string"), "\n")
-    kept = F.array_join(F.filter(lines, lambda _, pos: ~F.array_contains(cut, pos)), "\n")
+    text = F.col("text").cast("string")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, pos: ~F.array_contains(cut, pos)), "\n")
     columns = [F.when(F.col(cut).isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns]
     if removed:
         columns.append(F.coalesce(F.size(cut), F.lit(0)).alias(removed))
-    return documents.join(places, "doc_id", "left").select(*columns)
+    own = F.col("doc_id").eqNullSafe(F.col(owner)) & (F.xxhash64(text) == F.col(body))
+    return documents.join(places, own, "left").select(*columns)
