@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.linear import labelled_texts
-from earshot.llm.textbuf import row_sums, steps
+from earshot.llm.textbuf import free_name, row_sums, steps
 
 ORDER = 3
 
@@ -104,13 +104,12 @@ class LanguageModel:
         return np.stack([row_sums(cost, offsets) for cost in costs], 1)
 
 
-def learn_languages(labelled: DataFrame, documents_each: int = 2000, contexts_each: int = 300_000) -> LanguageModel:
+def learn_languages(labelled: DataFrame, documents_each: int = 2000) -> LanguageModel:
     """A model of the languages in ``labelled`` (``doc_id, text, lang``).
 
     It learns from at most ``documents_each`` whole texts of each language,
-    picked by a hash of their id, and keeps each language's
-    ``contexts_each`` most frequent sequences of ``ORDER + 1`` bytes.  Rows
-    without a text or language are ignored.
+    picked by a hash of their id, and keeps every sequence of ``ORDER + 1``
+    bytes in them.  Rows without a text or language are ignored.
     """
     rows = labelled.where(F.length(F.col("text").cast("string")) > 0)
     chosen = labelled_texts(rows, rows, "lang", documents_each)
@@ -131,9 +130,7 @@ def learn_languages(labelled: DataFrame, documents_each: int = 2000, contexts_ea
                 )
 
     counts = chosen.select("label", "text").mapInArrow(count, "lang string, gram long, n long")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    kept = counts.withColumn("_nth", F.row_number().over(frequent)).where(F.col("_nth") <= contexts_each).toArrow()
+    kept = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     lang, gram = np.array(kept.column("lang").to_pylist(), object), kept.column("gram").to_numpy().astype(np.uint32)
     n = kept.column("n").to_numpy()
     return LanguageModel({x: ContextTree(gram[lang == x], n[lang == x]) for x in sorted(set(lang))})
@@ -178,4 +175,4 @@ def predict_language(documents: DataFrame, model: LanguageModel, label: str = "l
     schema = kept.withColumns({label: F.lit("").cast("string"), score: F.lit(0.0)}).schema
     for field in schema:
         field.nullable = True
-    return kept.withColumn("_letters", letters).mapInArrow(predict, schema)
+    return kept.withColumn(free_name(kept, "letters"), letters).mapInArrow(predict, schema)
