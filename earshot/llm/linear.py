@@ -52,6 +52,22 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
+class SparseRows:
+    """A matrix of ``rows`` by ``len(values)`` that holds its column's value at every given place, and 0 elsewhere."""
+
+    __array_ufunc__ = None  # lets ``array @ matrix`` reach the method below
+
+    def __init__(self, row: np.ndarray, column: np.ndarray, values: np.ndarray, rows: int) -> None:
+        self.row, self.column, self.values = row, column, values
+        self.shape, self.dtype = (rows, len(values)), values.dtype
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, (weights * self.values)[self.column], minlength=self.shape[0])
+
+    def __rmatmul__(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.column, weights[self.row], minlength=self.shape[1]) * self.values
+
+
 class OrderedModel:
     """Weights of the features, and the thresholds between consecutive grades."""
 

@@ -1,7 +1,7 @@
 """Score toxicity with a linear classifier over character n-grams.
 
-A text's features are the runs of three to five bytes that it contains, in
-lower case, however often.  Each is scaled by its naive Bayes log-count ratio:
+A text's features are the runs of three, five and seven bytes that it
+contains, in lower case, however often.  Each is scaled by its naive Bayes log-count ratio:
 how much more usual it is in toxic than in other texts.  A logistic regression
 over the scaled features then sets the weights.  N-grams whose frequency does
 not differ significantly between the labels are left out, so a long clean text
@@ -17,15 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.linear import fit_ordered, gram_buckets, labelled_texts
+from earshot.llm.linear import SparseRows, fit_ordered, gram_buckets, labelled_texts
 from earshot.llm.textbuf import LOWER, steps, written
 
-SIZES = (3, 4, 5)
-BUCKET_BITS = 20
+SIZES = (3, 5, 7)
+BUCKET_BITS = 22
 
-# Standard errors by which a feature's frequencies must differ, and how many features are kept at most.
+# Standard errors by which a feature's frequencies must differ: among four million n-grams, some 30 do so by chance.
 SIGNIFICANT = 4.5
-MAX_FEATURES = 2048
 
 # Texts of each label that the model learns from.
 TEXTS_EACH = 4000
@@ -89,8 +88,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     p1, p0, p = F.col("toxic") / toxic, F.col("clean") / clean, (F.col("toxic") + F.col("clean") + 1) / (toxic + clean + 2)
     error = F.sqrt(p * (1 - p) * (1 / toxic + 1 / clean))
-    telling = counts.withColumn("sure", F.abs(p1 - p0) / error).where(F.col("sure") >= SIGNIFICANT)
-    kept = telling.orderBy(F.desc("sure"), "bucket").limit(MAX_FEATURES).toArrow()
+    kept = counts.where(F.abs(p1 - p0) / error >= SIGNIFICANT).toArrow()
     if not kept.num_rows:
         return nothing
     buckets = kept.column("bucket").to_numpy()
@@ -110,10 +108,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
 
     rows = sample.mapInArrow(describe, "label int, features array<int>").toArrow().combine_chunks()
     lists = rows.column("features").combine_chunks()
-    features = np.zeros((rows.num_rows, len(buckets)), np.float32)
     at = np.repeat(np.arange(rows.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
-    features[at, lists.flatten().to_numpy()] = 1
-    features *= ratio.astype(np.float32)
+    features = SparseRows(at, lists.flatten().to_numpy(), ratio, rows.num_rows)
     fitted = fit_ordered(features, rows.column("label").to_numpy(), 2, penalty=1e-4)
     return ToxicityModel(buckets, fitted.weights * ratio, -float(fitted.thresholds[0]))
 
