@@ -76,7 +76,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, body, offsets in steps(batch.column(1), 4 << 20):
+            for row, body, offsets in steps(batch.column(1), 1 << 20):
                 label = batch.column(0).slice(row, len(offsets) - 1).to_numpy()
                 row, bucket = _present(body, offsets)
                 seen, at = np.unique(bucket, return_inverse=True)
@@ -99,7 +99,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, body, offsets in steps(batch.column(1), 4 << 20):
+            for first, body, offsets in steps(batch.column(1), 1 << 20):
                 row, bucket = _present(body, offsets, wanted)
                 feature = order[np.searchsorted(buckets, bucket, sorter=order)].astype(np.int32)
                 bounds = np.searchsorted(row, np.arange(len(offsets))).astype(np.int32)
