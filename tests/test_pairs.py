@@ -108,3 +108,24 @@ def test_top_similar_matches_brute_force(spark, k, limit):
     assert got == want
     if limit == 1.0:
         assert {(r[0], r[1]): (r[2], r[3]) for r in pairs.top_similar_artists(log, k).collect()} == want
+
+
+def test_estimates_and_distances_of_pairs(spark):
+    """Both reports list the pairs that a comparison of all artists gives."""
+    rng = random.Random(12)
+    rows = [(f"user_{rng.randrange(25):06}", f"a{int(rng.paretovariate(0.8)) % 30:02}") for _ in range(300)] + [("user_000001", None)]
+    log = listens_df(spark, rows)
+    audience = {}
+    for user, artist in rows:
+        if artist is not None:
+            audience.setdefault(artist, set()).add(user)
+    slots = {r.artist: r.signature for r in minhash.minhash_signatures(log).collect()}
+    matches, exact = {}, {}
+    for a in audience:
+        for b in (b for b in audience if a < b):
+            matches[a, b] = sum(x == y for x, y in zip(slots[a], slots[b]))
+            exact[a, b] = 1.0 - len(audience[a] & audience[b]) / len(audience[a] | audience[b])
+    got = pairs.jaccard_for_pairs(log, 7).select("artist_a", "artist_b", "matches", "distance").collect()
+    assert sorted(map(tuple, got)) == sorted((*p, n, exact[p]) for p, n in matches.items() if n >= 7)
+    got = pairs.minhash_for_pairs(log, 0.85).select("artist_a", "artist_b", "exact_distance", "minhash_distance").collect()
+    assert sorted(map(tuple, got)) == sorted((*p, d, 1.0 - matches[p] / 20) for p, d in exact.items() if d < 0.85)
