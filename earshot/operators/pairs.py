@@ -30,9 +30,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.minhash import NUM_SLOTS, matching_slots, minhash_distance
-from earshot.operators.minhash import minhash_signatures, signatures_from_edges
+from earshot.operators.minhash import minhash_signatures
 from earshot.operators.plays import listener_edges
 from earshot.operators.similarity import jaccard_distance
+from earshot.operators.sketches import wide_signatures
 from earshot.session import checkpoint_root
 
 # Slack for float rounding when turning a distance limit into set sizes.
@@ -44,24 +45,28 @@ def _similarity_floor(max_distance: float) -> float:
 
 
 def prefix_edges(edges: DataFrame, min_similarity: float) -> DataFrame:
-    """``artist, user_id, n`` for the users in each artist's prefix.
+    """``artist, user_id, n`` for at least the users in each artist's prefix.
 
-    Users are ranked by how many artists they listen to (rarest first, ties
-    by id); the window over each user and then each artist replaces two
-    joins, and each window only sees distinct edges.
+    All artists order their users alike: by steps of a tenth in the number of
+    artists that a user listens to, then by one of 64 hash groups.  An artist
+    has a few thousand such places at most, so its prefix is cut by the counts
+    per place and no window or task holds a whole audience.  The place in
+    which a prefix ends is kept in full.
     """
-    by_user = Window.partitionBy("user_id")
-    by_artist = Window.partitionBy("artist")
-    ordered = Window.partitionBy("artist").orderBy("f", "user_id")
-    ranked = (
-        edges.select("artist", "user_id", F.count(F.lit(1)).over(by_user).alias("f"))
-        .select("artist", "user_id", "f", F.count(F.lit(1)).over(by_artist).alias("n"))
-        .select("artist", "user_id", "n", F.row_number().over(ordered).alias("rk"))
-    )
     if min_similarity <= 0:
-        return ranked.drop("rk")
-    keep = F.col("n") - F.ceil(F.lit(min_similarity) * F.col("n")) + 1
-    return ranked.where(F.col("rk") <= keep).drop("rk")
+        return edges.join(edges.groupBy("artist").agg(F.count(F.lit(1)).alias("n")), "artist").select("artist", "user_id", "n")
+    step = F.floor(F.log(F.count(F.lit(1))) / math.log(1.1))
+    users = edges.groupBy("user_id").agg(step.alias("_step"))
+    place = F.col("_step") * 64 + F.pmod(F.xxhash64("user_id"), F.lit(64))
+    placed = edges.join(users.select("user_id", place.alias("_place")), "user_id")
+    counts = placed.groupBy("artist", "_place").agg(F.count(F.lit(1)).alias("_users"))
+    artist = Window.partitionBy("artist")
+    up_to_here = F.sum("_users").over(artist.orderBy("_place"))
+    counts = counts.select(
+        "artist", "_place", F.sum("_users").over(artist).alias("n"), (up_to_here - F.col("_users")).alias("_before")
+    )
+    within = F.col("_before") <= F.col("n") - F.ceil(F.lit(min_similarity) * F.col("n"))
+    return placed.join(counts.where(within), ["artist", "_place"]).select("artist", "user_id", "n")
 
 
 def prefix_candidates(edges: DataFrame, min_similarity: float) -> DataFrame:
@@ -122,10 +127,15 @@ def audience_classes(edges: DataFrame) -> DataFrame:
     return fp.join(cid, ["n", "_f1", "_f2"]).select("artist", "_cid", "n")
 
 
+def _first_of_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of one artist of each class."""
+    return rows.join(classes.where(F.col("artist") == F.col("_cid")).select("artist"), "artist", "left_semi")
+
+
 def class_pairs(edges: DataFrame, max_distance: float) -> tuple[DataFrame, DataFrame]:
     """Audience classes, and pairs of class representatives below ``max_distance``."""
     classes = audience_classes(edges)
-    reps = edges.join(classes.where(F.col("artist") == F.col("_cid")).select("artist"), "artist", "left_semi")
+    reps = _first_of_classes(edges, classes)
     cand = prefix_candidates(reps, _similarity_floor(max_distance))
     o = pair_overlaps(cand, reps)
     scored = o.select("artist_a", "artist_b", "shared", _exact(o).alias("distance")).where(
@@ -134,6 +144,26 @@ def class_pairs(edges: DataFrame, max_distance: float) -> tuple[DataFrame, DataF
     return classes, scored
 
 
+def _across_classes(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs of classes spelled out as pairs of their artists, further columns kept."""
+    ma = classes.select(F.col("artist").alias("_x"), F.col("_cid").alias("artist_a"))
+    mb = classes.select(F.col("artist").alias("_y"), F.col("_cid").alias("artist_b"))
+    values = [c for c in pairs.columns if c not in ("artist_a", "artist_b")]
+    return pairs.join(ma, "artist_a").join(mb, "artist_b").select(
+        F.least("_x", "_y").alias("artist_a"), F.greatest("_x", "_y").alias("artist_b"), *values
+    )
+
+
+def _inside_classes(classes: DataFrame) -> DataFrame:
+    """``artist_a, artist_b, n`` of the artists with one audience."""
+    return (
+        classes.select(F.col("artist").alias("artist_a"), "_cid", "n")
+        .join(classes.select(F.col("artist").alias("artist_b"), "_cid"), "_cid")
+        .where(F.col("artist_a") < F.col("artist_b"))
+        .select("artist_a", "artist_b", "n")
+    )
+
+
 def all_pairs_jaccard_edges(edges: DataFrame, max_distance: float = 0.85) -> DataFrame:
     """Pairs of artists sharing a listener at exact distance below ``max_distance``.
 
@@ -142,18 +172,10 @@ def all_pairs_jaccard_edges(edges: DataFrame, max_distance: float = 0.85) -> Dat
     inside a class are added at distance 0.0.
     """
     classes, scored = class_pairs(edges, max_distance)
-    ma = classes.select(F.col("artist").alias("_x"), F.col("_cid").alias("artist_a"))
-    mb = classes.select(F.col("artist").alias("_y"), F.col("_cid").alias("artist_b"))
-    across = scored.join(ma, "artist_a").join(mb, "artist_b").select(
-        F.least("_x", "_y").alias("artist_a"), F.greatest("_x", "_y").alias("artist_b"), "shared", "distance"
-    )
-    inside = (
-        classes.select(F.col("artist").alias("artist_a"), "_cid", "n")
-        .join(classes.select(F.col("artist").alias("artist_b"), "_cid"), "_cid")
-        .where((F.col("artist_a") < F.col("artist_b")) & (F.col("n") > 0) & (F.lit(0.0) < F.lit(max_distance)))
-        .select("artist_a", "artist_b", F.col("n").alias("shared"), F.lit(0.0).alias("distance"))
+    inside = _inside_classes(classes).where((F.col("n") > 0) & (F.lit(0.0) < F.lit(max_distance)))
+    return _across_classes(classes, scored).unionByName(
+        inside.select("artist_a", "artist_b", F.col("n").alias("shared"), F.lit(0.0).alias("distance"))
     )
-    return across.unionByName(inside)
 
 
 def all_pairs_jaccard(listens: DataFrame, max_distance: float = 0.85) -> DataFrame:
@@ -237,12 +259,22 @@ def all_pairs_minhash(listens: DataFrame, max_distance: float = 0.65) -> DataFra
 
 
 def jaccard_for_pairs(listens: DataFrame, min_matches: int = 7) -> DataFrame:
-    """Exact distance for every pair whose signatures agree in ``min_matches`` slots."""
-    limit = 1.0 - min_matches / NUM_SLOTS
-    cand = all_pairs_minhash(listens, limit).select("artist_a", "artist_b", "matches")
+    """Exact distance for every pair whose signatures agree in ``min_matches`` slots.
+
+    Artists with one audience have one signature, so candidates are found and
+    measured between classes of identical audiences and spelled out after it.
+    """
     edges = listener_edges(listens)
-    o = pair_overlaps(_with_sizes(cand.select("artist_a", "artist_b"), edges), edges)
-    return cand.join(o, ["artist_a", "artist_b"]).select("artist_a", "artist_b", "matches", _exact(o).alias("distance"))
+    classes = audience_classes(edges)
+    reps = _first_of_classes(edges, classes)
+    near = all_pairs_minhash(_first_of_classes(listens, classes), 1.0 - min_matches / NUM_SLOTS)
+    near = near.select("artist_a", "artist_b", "matches")
+    o = pair_overlaps(_with_sizes(near.select("artist_a", "artist_b"), reps), reps)
+    measured = near.join(o.select("artist_a", "artist_b", _exact(o).alias("distance")), ["artist_a", "artist_b"])
+    inside = _inside_classes(classes).select(
+        "artist_a", "artist_b", F.lit(NUM_SLOTS).alias("matches"), F.lit(0.0).alias("distance")
+    )
+    return _across_classes(classes, measured).unionByName(inside)
 
 
 def minhash_for_pairs(listens: DataFrame, max_distance: float = 0.85) -> DataFrame:
@@ -256,31 +288,31 @@ def minhash_for_pairs(listens: DataFrame, max_distance: float = 0.85) -> DataFra
 
 
 def lsh_candidate_pairs(
-    listens: DataFrame, max_distance: float = 0.85, bands: int = 10, rows_per_band: int = 2
+    listens: DataFrame, max_distance: float = 0.85, bands: int = 16, rows_per_band: int = 4
 ) -> DataFrame:
     """Approximate similar pairs: banded LSH on xxhash64 signatures, verified exactly.
 
     A pair at Jaccard similarity ``s`` becomes a candidate with probability
-    ``1 - (1 - s**rows_per_band) ** bands``: above 0.998 for ``s >= 0.7``
-    with the defaults.  Every returned row is an exact distance below
+    ``1 - (1 - s**rows_per_band) ** bands``: with the defaults 0.988 at 0.7
+    and 0.12 at 0.3.  Every returned row is an exact distance below
     ``max_distance``; some qualifying low-similarity pairs may be missing.
+    Identical audiences, which would meet in every band, are compared as one.
     """
-    if bands * rows_per_band > NUM_SLOTS:
-        raise ValueError("bands * rows_per_band exceeds the signature length")
     edges = listener_edges(listens)
-    sigs = signatures_from_edges(edges, family="xxhash64")
-    keys = [
-        F.xxhash64(F.lit(b), *[F.col("signature").getItem(b * rows_per_band + r) for r in range(rows_per_band)])
-        for b in range(bands)
-    ]
-    k = sigs.select("artist", F.posexplode(F.array(*keys)).alias("_band", "_key"))
-    ka = k.select(F.col("artist").alias("artist_a"), "_band", "_key")
-    kb = k.select(F.col("artist").alias("artist_b"), "_band", "_key")
-    cand = ka.join(kb, ["_band", "_key"]).where(F.col("artist_a") < F.col("artist_b")).select("artist_a", "artist_b").distinct()
-    o = pair_overlaps(_with_sizes(cand, edges), edges)
-    return o.select("artist_a", "artist_b", _exact(o).alias("distance")).where(
+    classes = audience_classes(edges)
+    reps = _first_of_classes(edges, classes)
+    slots = [F.col("sketch").getItem(i) for i in range(bands * rows_per_band)]
+    keys = [F.xxhash64(F.lit(b), *slots[b * rows_per_band:(b + 1) * rows_per_band]) for b in range(bands)]
+    k = wide_signatures(reps, bands * rows_per_band).select("artist", F.explode(F.array(*keys)).alias("_key"))
+    ka = k.select(F.col("artist").alias("artist_a"), "_key")
+    kb = k.select(F.col("artist").alias("artist_b"), "_key")
+    cand = ka.join(kb, "_key").where(F.col("artist_a") < F.col("artist_b")).select("artist_a", "artist_b").distinct()
+    o = pair_overlaps(_with_sizes(cand, reps), reps)
+    scored = o.select("artist_a", "artist_b", _exact(o).alias("distance")).where(
         (F.col("shared") > 0) & (F.col("distance") < F.lit(max_distance))
     )
+    inside = _inside_classes(classes).where(F.lit(0.0) < F.lit(max_distance))
+    return _across_classes(classes, scored).unionByName(inside.select("artist_a", "artist_b", F.lit(0.0).alias("distance")))
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
