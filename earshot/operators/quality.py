@@ -6,10 +6,10 @@ reader would call one artist or one user, and rows whose time is unusable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.javaish import java_trim
+from earshot.functions.javaish import JAVA_TRIM_DUCKDB, java_trim
 from earshot.sources.tables import LISTEN_COLUMNS
 
 PLAIN_USER_PATTERN = r"^user_[0-9]{6,}\z"
@@ -44,6 +44,35 @@ def implausible_timestamps(
     return listens.where(at.isNull() | (at < first) | (at >= end)).select(*LISTEN_COLUMNS, reason.alias("reason"))
 
 
+def unusable_plays(
+    listens: DataFrame, lo: str = "2000-01-01T00:00:00Z", hi: str = "2009-06-20T00:00:00Z"
+) -> DataFrame:
+    """Rows without an artist, a listener or a plausible time, with the first reason that holds."""
+    return listens.select(*LISTEN_COLUMNS, _unusable(lo, hi).alias("reason")).where(F.col("reason").isNotNull())
+
+
+def clean_plays(
+    listens: DataFrame, lo: str = "2000-01-01T00:00:00Z", hi: str = "2009-06-20T00:00:00Z"
+) -> DataFrame:
+    """The usable plays with trimmed listener ids, repeated ones once with their number as ``copies``.
+
+    Plays are one if all six columns agree, nulls included.
+    """
+    usable = listens.where(_unusable(lo, hi).isNull()).withColumn("user_id", java_trim("user_id"))
+    return usable.groupBy(*LISTEN_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def _unusable(lo: str, hi: str) -> Column:
+    at = F.col("played_at")
+    return (
+        F.when(F.col("artist").isNull(), F.lit("missing_artist"))
+        .when(at.isNull(), F.lit("missing_time"))
+        .when(at < F.lit(lo).cast("timestamp"), F.lit("too_early"))
+        .when(at >= F.lit(hi).cast("timestamp"), F.lit("too_late"))
+        .when(F.coalesce(java_trim("user_id"), F.lit("")) == "", F.lit("empty_user"))
+    )
+
+
 def artist_id_name_conflicts(listens: DataFrame) -> DataFrame:
     """Names carried by two or more artist ids, with the ids and their plays."""
     pairs = (
@@ -109,6 +138,13 @@ FROM listens
 WHERE played_at IS NULL OR played_at < TIMESTAMPTZ '2000-01-01 00:00:00+00'
    OR played_at >= TIMESTAMPTZ '2009-06-20 00:00:00+00'
 """
+CLEAN_PLAYS_SQL = f"""
+SELECT {JAVA_TRIM_DUCKDB.format(u="user_id")} AS user_id, played_at, artist_id, artist, track_id, track, count(*)::BIGINT AS copies
+FROM listens
+WHERE artist IS NOT NULL AND played_at >= TIMESTAMPTZ '2000-01-01 00:00:00+00' AND played_at < TIMESTAMPTZ '2009-06-20 00:00:00+00'
+  AND {JAVA_TRIM_DUCKDB.format(u="user_id")} <> ''
+GROUP BY ALL
+"""
 ARTIST_ID_NAME_CONFLICTS_SQL = """
 SELECT artist, count(DISTINCT artist_id)::BIGINT AS n_ids, list_sort(list(DISTINCT artist_id)) AS artist_ids,
        count(*)::BIGINT AS plays

@@ -67,6 +67,24 @@ def artist_recommendations_job(spark: SparkSession, tables_dir: str, k: int = 10
     return jobs.artist_recommendations_job(spark, listens, new_output_dir(spark, "artist_recommendations_job"), k, limit).table
 
 
+def clean_play_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The play log with repaired listener ids and repeated plays once; unusable rows are set aside."""
+    listens = read_table(spark, tables_dir, "listens")
+    return jobs.clean_play_log_job(spark, listens, new_output_dir(spark, "clean_play_log_job")).table
+
+
+def year_in_review_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each listener's plays, favorite and new artists and longest run of days, year by year."""
+    listens = read_table(spark, tables_dir, "listens")
+    return jobs.year_in_review_job(spark, listens, new_output_dir(spark, "year_in_review_job"), k).table
+
+
+def collaboration_credits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays credited to every artist that a collaboration's name lists."""
+    listens = read_table(spark, tables_dir, "listens")
+    return jobs.collaboration_credits_job(spark, listens, new_output_dir(spark, "collaboration_credits_job")).table
+
+
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts of the text lines, written as text lines."""
     lines = read_table(spark, tables_dir, "text_lines")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from earshot.functions.javaish import java_trim
 from earshot.functions.tuples import tuple_line
 from earshot.operators import centers as center_ops
-from earshot.operators import minhash, plays, recommend, refinement, sets, similarity, words
+from earshot.operators import credits, history, minhash, plays, quality, recommend, refinement, sets, similarity, words
 from earshot.plans import versions
 from earshot.plans.versions import path_exists
 from earshot.sources import drops, saved
@@ -199,6 +199,38 @@ def artist_recommendations_job(
     return _finished(table, out_dir, {"listeners": table.select("user_id").distinct().count()})
 
 
+def clean_play_log_job(
+    spark: SparkSession, listens: DataFrame, out_dir: str, lo: str = "2000-01-01T00:00:00Z", hi: str = "2009-06-20T00:00:00Z"
+) -> JobResult:
+    """The play log with trimmed listener ids and each repeated play once.
+
+    Rows without an artist, a listener or a time from ``lo`` to before ``hi``
+    go to ``quarantine/`` with the reason.  Reports how many rows became
+    clean plays and how many were set aside; both add up to the log.
+    """
+    _new_folder(spark, out_dir)
+    unusable = _save_table(spark, quality.unusable_plays(listens, lo, hi), os.path.join(out_dir, "quarantine"))
+    table = _save_table(spark, quality.clean_plays(listens, lo, hi), os.path.join(out_dir, "table"))
+    rows = table.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    return _finished(table, out_dir, {"clean_rows": rows, "plays": table.count(), "unusable_rows": unusable.count()})
+
+
+def year_in_review_job(spark: SparkSession, listens: DataFrame, out_dir: str, k: int = 5) -> JobResult:
+    """Each listener's years, see :func:`earshot.operators.history.year_in_review`."""
+    _new_folder(spark, out_dir)
+    table = _save_table(spark, history.year_in_review(listens, k), os.path.join(out_dir, "table"))
+    return _finished(table, out_dir, {"rows": table.count()})
+
+
+def collaboration_credits_job(
+    spark: SparkSession, listens: DataFrame, out_dir: str, separators: tuple[str, ...] = credits.SEPARATORS
+) -> JobResult:
+    """Plays per artist, those of its collaborations apart; reports the artists with any shared play."""
+    _new_folder(spark, out_dir)
+    table = _save_table(spark, credits.collaboration_credits(listens, separators), os.path.join(out_dir, "table"))
+    return _finished(table, out_dir, {"artists_with_shared_plays": table.where(F.col("shared_plays") > 0).count()})
+
+
 def word_count_job(spark: SparkSession, text_lines: DataFrame, out_dir: str, text_col: str = "line") -> JobResult:
     """Occurrences of each word, written as ``(word,n)`` lines."""
     _new_folder(spark, out_dir)

@@ -311,6 +311,16 @@ def weekly_artist_chart(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     return history.weekly_artist_chart(_listens(spark, tables_dir), k)
 
 
+def artist_transitions(spark: SparkSession, tables_dir: str, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Which artist listeners turn to right after each artist."""
+    return history.artist_transitions(_listens(spark, tables_dir), pause)
+
+
+def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the listeners who started in a month play in each later one."""
+    return history.listener_retention(_listens(spark, tables_dir))
+
+
 # -- similar pairs -----------------------------------------------------------
 
 

@@ -77,3 +77,52 @@ def test_chart(spark, zone):
     got = list(map(tuple, history.weekly_artist_chart(_listens(spark, rows), 4).collect()))
     assert sorted(got, key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
     assert date(1969, 12, 29) in charts
+
+
+def test_transitions(spark, zone):
+    rows, pause = _log(), timedelta(minutes=30)
+    rows += [(" u2 ", at, artist) for user, at, artist in rows if user == "u2"]  # the same plays under a padded id
+    plays = defaultdict(set)
+    for user, at, artist in rows:
+        if at and artist is not None:
+            plays[user.strip()].add((at, artist))
+    want = Counter()
+    for own in map(sorted, plays.values()):
+        want.update((a, b) for (t, a), (u, b) in zip(own, own[1:]) if u - t <= pause)
+    totals = Counter()
+    for (a, _), n in want.items():
+        totals[a] += n
+    got = history.artist_transitions(_listens(spark, rows), pause).collect()
+    assert sorted(map(tuple, got)) == sorted((a, b, n, n / totals[a]) for (a, b), n in want.items())
+
+
+def test_retention(spark, zone):
+    at = lambda year, month, day, hour=0: datetime(year, month, day, hour, tzinfo=timezone.utc)
+    rows = [
+        ("a", at(2007, 12, 31, 23), "X"), ("a ", at(2008, 2, 1), None), ("b", at(2007, 12, 1), "X"), ("b", at(2007, 12, 2), "X"),
+        ("c", at(2008, 2, 29), "X"), ("c", at(1999, 12, 31), "X"), ("c", at(2009, 6, 20), "X"), ("d", None, "X"),
+    ]
+    got = [tuple(r) for r in history.listener_retention(_listens(spark, rows)).orderBy("cohort", "months_since").collect()]
+    assert got == [
+        (date(2007, 12, 1), 0, 2, 2, 1.0), (date(2007, 12, 1), 1, 2, 0, 0.0), (date(2007, 12, 1), 2, 2, 1, 0.5),
+        (date(2008, 2, 1), 0, 1, 1, 1.0),
+    ]
+    assert history.listener_retention(_listens(spark, rows[-1:])).collect() == []
+
+
+def test_years(spark, zone):
+    rows = _log() + [("u5", START, None)]
+    plays = defaultdict(list)
+    for user, at, artist in rows:
+        if at:
+            plays[user.strip(), at.year].append((at.date().toordinal(), artist))
+    want, seen = [], defaultdict(set)
+    for (user, year), own in sorted(plays.items()):
+        counts = Counter(a for _, a in own if a is not None)
+        days = {d for d, _ in own}
+        streak = max(next(n for n in range(1, 400) if d + n not in days) for d in days)
+        top = sorted(counts, key=lambda a: (-counts[a], a))[:2]
+        want.append((user, year, len(own), len(counts), top, len(set(counts) - seen[user]), streak))
+        seen[user] |= set(counts)
+    got = history.year_in_review(_listens(spark, rows), 2).orderBy("user_id", "year").collect()
+    assert list(map(tuple, got)) == want

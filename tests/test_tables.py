@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from earshot.operators import centers, history, minhash, pairs, plays, quality, sets, similarity, words
-from earshot.plans import reports
+from earshot.plans import job_runs, reports
 from earshot.sources import drops, saved
 
 CASES = [
@@ -30,6 +30,10 @@ CASES = [
     (reports.all_pairs_minhash, pairs.ALL_PAIRS_MINHASH_SQL),
     (reports.listening_sessions, history.LISTENING_SESSIONS_SQL),
     (reports.weekly_artist_chart, history.WEEKLY_ARTIST_CHART_SQL),
+    (reports.artist_transitions, history.ARTIST_TRANSITIONS_SQL),
+    (reports.listener_retention, history.LISTENER_RETENTION_SQL),
+    (job_runs.year_in_review_job, history.YEAR_IN_REVIEW_SQL),
+    (job_runs.clean_play_log_job, quality.CLEAN_PLAYS_SQL),
 ]
 
 TABLES = ["listens", "listen_lines", "set_lines", "signature_lines", "center_lines", "center_members", "text_lines"]
