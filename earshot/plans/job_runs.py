@@ -67,6 +67,12 @@ def artist_recommendations_job(spark: SparkSession, tables_dir: str, k: int = 10
     return jobs.artist_recommendations_job(spark, listens, new_output_dir(spark, "artist_recommendations_job"), k, limit).table
 
 
+def recommendation_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommendations from earlier plays against what listeners took up later."""
+    listens = read_table(spark, tables_dir, "listens")
+    return jobs.recommendation_backtest_job(spark, listens, new_output_dir(spark, "recommendation_backtest_job")).table
+
+
 def clean_play_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The play log with repaired listener ids and repeated plays once; unusable rows are set aside."""
     listens = read_table(spark, tables_dir, "listens")

@@ -199,6 +199,19 @@ def artist_recommendations_job(
     return _finished(table, out_dir, {"listeners": table.select("user_id").distinct().count()})
 
 
+def recommendation_backtest_job(
+    spark: SparkSession, listens: DataFrame, out_dir: str, cutoff: str = "2009-01-01T00:00:00Z", k: int = 10, max_distance: float = 0.85
+) -> JobResult:
+    """How many artists that listeners took up after ``cutoff`` earlier plays would have recommended.
+
+    Reports the sums over all listeners, to compare recommended with popular artists.
+    """
+    _new_folder(spark, out_dir)
+    table = _save_table(spark, recommend.recommendation_backtest(listens, cutoff, k, max_distance), os.path.join(out_dir, "table"))
+    sums = table.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("new_artists", "recommended", "hits", "popular_hits")])
+    return _finished(table, out_dir, sums.first().asDict())
+
+
 def clean_play_log_job(
     spark: SparkSession, listens: DataFrame, out_dir: str, lo: str = "2000-01-01T00:00:00Z", hi: str = "2009-06-20T00:00:00Z"
 ) -> JobResult:

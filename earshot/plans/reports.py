@@ -11,7 +11,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import centers, history, minhash, pairs, plays, quality, refinement, sets, similarity, sketches, words
+from earshot.operators import centers, history, minhash, pairs, plays, quality, recommend, refinement, sets, similarity, sketches, words
 from earshot.sources import drops, saved
 from earshot.session import DEFAULT_ANCHOR
 from earshot.sources.tables import read_listens, read_table
@@ -364,6 +364,11 @@ def artist_similarity_components(spark: SparkSession, tables_dir: str, limit: fl
     return pairs.artist_similarity_components(_listens(spark, tables_dir), limit)
 
 
+def artist_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules of the kind "who plays these artists also plays that one"."""
+    return recommend.artist_association_rules(_listens(spark, tables_dir))
+
+
 # -- sketches ----------------------------------------------------------------
 
 
