@@ -1,10 +1,10 @@
 """Structured Streaming versions of the counters and signatures.
 
-Each query keeps its running state (per-key counts, per-artist 20-slot
-minima) in Spark's state store under a checkpoint folder, so a restart
-resumes where the last committed micro-batch ended.  Results leave through
-``foreachBatch``: every micro-batch writes the keys it changed into its own
-``batch_id=N`` folder with overwrite, so a micro-batch replayed after a
-failure replaces its own output instead of adding to it.  The current
-result is the latest row per key over all batch folders.
+Running counts per key live in Spark's state store under a checkpoint folder, so
+a restart resumes where the last committed micro-batch ended.  Signatures need
+no state: each micro-batch gives those of its own plays.  Results leave through
+``foreachBatch``: every micro-batch writes its rows into its own ``batch_id=N``
+folder with overwrite, so a micro-batch replayed after a failure replaces its
+own output instead of adding to it.  Each call folds the new batches into the
+result of the call before.
 """

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.javaish import java_hash_code, java_trim
-from earshot.functions.minhash import NUM_SLOTS, matching_slots, minhash_distance, slot_column, slot_hashes, slots_to_signature
+from earshot.functions.minhash import matching_slots, min_signature_slots, minhash_distance, slots_to_signature
 from earshot.functions.words import tokens
+from earshot.operators.minhash import minhash_signatures
 from earshot.sources import drops
 from earshot.sources.tables import LINES_SCHEMA, LISTENS_SCHEMA
-from earshot.streaming.runner import latest_per_key, run_append_files, run_updates
+from earshot.streaming.runner import folded_updates, latest_per_key, run_append_files, run_updates
 
 
 def _read(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -38,21 +38,23 @@ def streaming_play_counts(
     return latest_per_key(spark, out_dir, ["artist"], ["plays"])
 
 
-def _signature_stream(listens: DataFrame) -> DataFrame:
-    users = listens.where(F.col("artist").isNotNull()).select("artist", java_trim(F.col("user_id")).alias("user_id"))
-    coded = users.select("artist", "user_id", java_hash_code("user_id").alias("code"))
-    hashed = coded.select("artist", *slot_hashes("code", "user_id"))
-    return hashed.groupBy("artist").agg(*[F.min(slot_column(i)).alias(slot_column(i)) for i in range(NUM_SLOTS)])
-
-
 def streaming_signatures(
     spark: SparkSession, listens_path: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Every artist's 20-slot signature, kept as 20 running minima per artist."""
+    """Every artist's 20-slot signature.
+
+    Each batch gives the signatures of its own plays, with a user hashed once
+    per batch.  The slot-wise minimum with the stored signatures makes them
+    current; it is the same in any order, so the stream needs no state.
+    """
     listens = _read(spark, listens_path, LISTENS_SCHEMA, max_files_per_trigger)
-    run_updates(_signature_stream(listens), out_dir)
-    slots = [slot_column(i) for i in range(NUM_SLOTS)]
-    return latest_per_key(spark, out_dir, ["artist"], slots).select("artist", slots_to_signature())
+    run_updates(listens.select("artist", "user_id"), out_dir, "append", of_batch=minhash_signatures)
+
+    def smallest(signatures: DataFrame) -> DataFrame:
+        slots = [*min_signature_slots(), F.max("batch_id").alias("batch_id")]
+        return signatures.groupBy("artist").agg(*slots).select("artist", slots_to_signature(), "batch_id")
+
+    return folded_updates(spark, out_dir, smallest).select("artist", "signature")
 
 
 def streaming_listener_counts(

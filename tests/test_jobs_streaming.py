@@ -3,10 +3,10 @@ import os
 import pytest
 
 from earshot.operators import minhash, plays
-from earshot.plans import jobs
+from earshot.plans import jobs, versions
 from earshot.sources.tables import LISTENS_SCHEMA
 from earshot.streaming import queries as sq
-from tests.conftest import lines_df
+from tests.conftest import lines_df, listens_df
 
 DROP = [
     "user_1\t2009-05-01T10:00:00Z\ta1\tArtist, One\tt1\tSong",
@@ -74,3 +74,22 @@ def test_streaming_resumes_from_checkpoint(spark, tmp_path):
     sigs = {r["artist"]: r["signature"] for r in sq.streaming_signatures(spark, src + "/*", sig_out, 1).collect()}
     batch = {r["artist"]: r["signature"] for r in minhash.minhash_signatures(everything).collect()}
     assert sigs == batch
+
+
+def test_streams_continue_from_the_kept_result(spark, tmp_path):
+    """Batches that are in the kept result are not read again, and the result stays that of all plays."""
+    src, out, sig_out = (str(tmp_path / name) for name in ("src", "out", "sigs"))
+    rows = []
+    for call in range(3):
+        new = [(f"user_{i % (call + 2)}", f"artist {i % 3}") for i in range(9)] + [(" user_7 ", f"only {call}"), ("user_8", None)]
+        rows += new
+        listens_df(spark, new).coalesce(1).write.mode("append").parquet(src)
+        got = {tuple(r) for r in sq.streaming_listener_counts(spark, src, out).collect()}
+        sigs = {(r.artist, tuple(r.signature)) for r in sq.streaming_signatures(spark, src, sig_out).collect()}
+        assert got == {tuple(r) for r in plays.listener_counts(listens_df(spark, rows)).collect()}
+        assert sigs == {(r.artist, tuple(r.signature)) for r in minhash.minhash_signatures(listens_df(spark, rows)).collect()}
+        for folder in (out, sig_out):  # an emptied batch shows whether anyone still reads it
+            batch = f"{folder}/updates/batch_id={call}"
+            assert versions.current_version(spark, f"{folder}/result") == call + 1
+            spark.createDataFrame([], spark.read.parquet(batch).schema).write.mode("overwrite").parquet(batch)
+    assert {tuple(r) for r in sq.streaming_listener_counts(spark, src, out).collect()} == got
