@@ -328,16 +328,13 @@ def artist_similarity_components(listens: DataFrame, max_distance: float = 0.85)
     """``artist, component, size``: components of the exact-distance links.
 
     Artists with identical audiences are at distance 0.0 and always linked,
-    so the components are computed over one representative per class (its
-    smallest name) and the class pairs only; members inherit their class's
-    component, which is the smallest name in the component.
+    so the components are computed over groups of them, which go by their
+    first name; members inherit their group's component.
     """
-    edges = listener_edges(listens)
-    classes, scored = class_pairs(edges, max_distance)
-    links = scored.select(F.col("artist_a").alias("src"), F.col("artist_b").alias("dst"))
-    nodes = classes.select(F.col("_cid").alias("node")).distinct()
-    cc = connected_components(nodes, links)
-    members = classes.join(cc.withColumnRenamed("node", "_cid"), "_cid").select("artist", "component")
+    members, groups = audience_groups(audiences(listener_edges(listens)))
+    cc = connected_components(groups.select(F.col("id").alias("node")), group_links(groups, max_distance))
+    named = cc.join(groups.select(F.col("id").alias("component"), F.col("artist").alias("_name")), "component")
+    members = members.join(named.select(F.col("node").alias("id"), F.col("_name").alias("component")), "id")
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return members.join(sizes, "component").select("artist", "component", "size")
 
