@@ -339,82 +339,28 @@ def artist_similarity_components(listens: DataFrame, max_distance: float = 0.85)
     return members.join(sizes, "component").select("artist", "component", "size")
 
 
-def _directed(pairs_df: DataFrame) -> DataFrame:
-    a = pairs_df.select(F.col("artist_a").alias("artist"), F.col("artist_b").alias("neighbor"), "distance")
-    b = pairs_df.select(F.col("artist_b").alias("artist"), F.col("artist_a").alias("neighbor"), "distance")
-    return a.unionByName(b)
-
-
-def _class_partners(reps: DataFrame, unfinished: DataFrame, min_similarity: float) -> DataFrame:
-    """``artist, neighbor, distance`` of every unfinished class to each class at least ``min_similarity`` alike."""
-    prefix = prefix_edges(reps, min_similarity)
-    near = prefix.select(F.col("artist").alias("_b"), "user_id", F.col("n").alias("_nb"))
-    own = prefix.join(unfinished, "artist", "left_semi").select(F.col("artist").alias("_a"), "user_id", F.col("n").alias("_na"))
-    cond = F.col("_a") != F.col("_b")
-    if min_similarity > 0:
-        cond &= (F.col("_nb") >= min_similarity * F.col("_na")) & (F.col("_na") >= min_similarity * F.col("_nb"))
-    first = F.col("_a") < F.col("_b")  # a pair of two unfinished classes is measured once
-    cand = own.join(near, "user_id").where(cond).select(
-        F.least("_a", "_b").alias("artist_a"),
-        F.greatest("_a", "_b").alias("artist_b"),
-        F.when(first, F.col("_na")).otherwise(F.col("_nb")).alias("n_a"),
-        F.when(first, F.col("_nb")).otherwise(F.col("_na")).alias("n_b"),
-    )
-    o = pair_overlaps(cand.distinct(), reps).where(F.col("shared") > 0)
-    scored = _directed(o.select("artist_a", "artist_b", _exact(o).alias("distance")))
-    return scored.where(F.col("distance") <= 1.0 - min_similarity).join(unfinished, "artist", "left_semi")
-
-
-def top_similar_artists_within(
-    listens: DataFrame, k: int = 10, max_distance: float = 0.85, floors: tuple[float, ...] = (0.5, 0.2, 0.05)
-) -> DataFrame:
+def top_similar_artists_within(listens: DataFrame, k: int = 10, max_distance: float = 0.85) -> DataFrame:
     """For each artist, its ``k`` nearest artists at an exact distance below ``max_distance``.
 
-    Works on classes of identical audiences, as all members of a class are
-    equally far from everyone.  A class of more than ``k`` artists is finished
-    at once.  For the others, a prefix-filtered join at each similarity floor
-    finds all nearer partners; a class with enough artists among them is
-    finished, because any other partner is farther away, and only the rest
-    goes on to the next floor.  Ties go to the neighbor first in code-point
+    Works on groups of identical audiences, as all members of a group are
+    equally far from everyone.  Ties go to the neighbor first in code-point
     order.
     """
-    checkpoint_root(listens.sparkSession)
-    edges = listener_edges(listens)
-    classes = audience_classes(edges).select("artist", "_cid").checkpoint()
-    sizes = classes.groupBy("_cid").agg(F.count(F.lit(1)).alias("_size"))
-    reps = edges.join(classes.where(F.col("artist") == F.col("_cid")), "artist", "left_semi").checkpoint()
-
-    last = _similarity_floor(max_distance)
-    unfinished = sizes.where(F.col("_size") <= k).select(F.col("_cid").alias("artist")).checkpoint()
-    found = classes.where(F.col("artist") == F.col("_cid")).select(
-        "artist", F.col("artist").alias("neighbor"), F.lit(0.0).alias("distance")
-    )
-    for floor in (*(f for f in floors if f > last), last):
-        near = _class_partners(reps, unfinished, floor).checkpoint()
-        if floor == last:
-            found = found.unionByName(near)
-            break
-        met = near.join(sizes.withColumnRenamed("_cid", "neighbor"), "neighbor").groupBy("artist").agg(F.sum("_size").alias("_met"))
-        own = met.join(sizes.withColumnRenamed("_cid", "artist"), "artist")
-        enough = own.where(F.col("_met") + F.col("_size") > k).select("artist").checkpoint()
-        found = found.unionByName(near.join(enough, "artist", "left_semi"))
-        unfinished = unfinished.join(enough, "artist", "left_anti").checkpoint()
-
-    # Every class holds an artist, so the k + 1 nearest classes, with ties, hold the nearest artists.
-    nth = F.rank().over(Window.partitionBy("artist").orderBy("distance"))
-    nearest = found.where(F.col("distance") < max_distance).withColumn("_nth", nth).where(F.col("_nth") <= k + 1)
-    by_name = F.row_number().over(Window.partitionBy("_cid").orderBy("artist"))
-    names = classes.withColumn("_nth", by_name).where(F.col("_nth") <= k + 1)
-    named = nearest.select("artist", F.col("neighbor").alias("_cid"), "distance").join(
-        names.select("_cid", F.col("artist").alias("neighbor")), "_cid"
+    members, groups = audience_groups(audiences(listener_edges(listens)))
+    itself = groups.select("id", F.col("id").alias("near"), F.lit(0.0).alias("distance"))
+    near = nearest_groups(groups, k, max_distance).unionByName(itself).where(F.col("distance") < max_distance)
+
+    # A group goes by its first name, so the k + 1 nearest groups hold the k + 1 nearest artists.
+    by_name = F.row_number().over(Window.partitionBy("id").orderBy("artist"))
+    names = members.withColumn("_nth", by_name).where(F.col("_nth") <= k + 1)
+    named = near.join(names.select(F.col("id").alias("near"), F.col("artist").alias("neighbor")), "near")
+    listed = F.slice(F.array_sort(F.collect_list(F.struct("distance", "neighbor"))), 1, k + 1).alias("_listed")
+    # All members of a group share its list, each without itself.
+    lists = members.join(named.groupBy("id").agg(listed), "id")
+    others = F.slice(F.filter("_listed", lambda x: x["neighbor"] != F.col("artist")), 1, k)
+    return lists.select("artist", F.posexplode(others).alias("_place", "_near")).select(
+        "artist", (F.col("_place") + 1).alias("rank"), "_near.neighbor", "_near.distance"
     )
-    place = F.row_number().over(Window.partitionBy("artist").orderBy("distance", "neighbor"))
-    listed = named.select("artist", "neighbor", "distance", place.alias("_place")).where(F.col("_place") <= k + 1)
-    # All members of a class share its list, each without itself.
-    members = classes.select("artist", "_cid").join(listed.withColumnRenamed("artist", "_cid"), "_cid")
-    members = members.where(F.col("artist") != F.col("neighbor"))
-    rank = F.row_number().over(Window.partitionBy("artist").orderBy("_place")).alias("rank")
-    return members.select("artist", rank, "neighbor", "distance").where(F.col("rank") <= k)
 
 
 def top_similar_artists(listens: DataFrame, k: int = 10) -> DataFrame:
