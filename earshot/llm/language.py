@@ -104,6 +104,23 @@ class LanguageModel:
         return np.stack([row_sums(cost, offsets) for cost in costs], 1)
 
 
+def gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, gram, n`` for batches of ``label, text``; a number may come several times, so that no large arrays are needed."""
+    for batch in batches:
+        for row, body, offsets in steps(batch.column(1)):
+            langs = batch.column(0).slice(row, len(offsets) - 1).dictionary_encode()
+            of = np.repeat(langs.indices.to_numpy(), np.diff(offsets)).astype(np.uint64)
+            both, n = np.unique(of << np.uint64(32) | _grams(body, offsets), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    langs.dictionary.take(pa.array((both >> np.uint64(32)).astype(np.int64))),
+                    pa.array((both & np.uint64(0xFFFFFFFF)).astype(np.int64)),
+                    pa.array(n, pa.int64()),
+                ],
+                names=["lang", "gram", "n"],
+            )
+
+
 def learn_languages(labelled: DataFrame, documents_each: int = 2000) -> LanguageModel:
     """A model of the languages in ``labelled`` (``doc_id, text, lang``).
 
@@ -114,22 +131,7 @@ def learn_languages(labelled: DataFrame, documents_each: int = 2000) -> Language
     rows = labelled.where(F.length(F.col("text").cast("string")) > 0)
     chosen = labelled_texts(rows, rows, "lang", documents_each)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, body, offsets in steps(batch.column(1), 4 << 20):
-                langs = batch.column(0).slice(row, len(offsets) - 1).dictionary_encode()
-                of = np.repeat(langs.indices.to_numpy(), np.diff(offsets)).astype(np.uint64)
-                both, n = np.unique(of << np.uint64(32) | _grams(body, offsets), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        langs.dictionary.take(pa.array((both >> np.uint64(32)).astype(np.int64))),
-                        pa.array((both & np.uint64(0xFFFFFFFF)).astype(np.int64)),
-                        pa.array(n, pa.int64()),
-                    ],
-                    names=["lang", "gram", "n"],
-                )
-
-    counts = chosen.select("label", "text").mapInArrow(count, "lang string, gram long, n long")
+    counts = chosen.select("label", "text").mapInArrow(gram_counts, "lang string, gram long, n long")
     kept = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     lang, gram = np.array(kept.column("lang").to_pylist(), object), kept.column("gram").to_numpy().astype(np.uint32)
     n = kept.column("n").to_numpy()

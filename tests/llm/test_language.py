@@ -1,9 +1,11 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from earshot.llm.language import UNDETERMINED, learn_languages, predict_language
+from earshot.llm.language import UNDETERMINED, gram_counts, learn_languages, predict_language
 from earshot.llm.textbuf import row_sums
 
 # Made-up languages that share their letters but not their order.
@@ -37,3 +39,15 @@ def test_nothing_to_learn_from(texts):
 def test_sums_of_long_texts_keep_growing():
     costs = np.array([1 << 25, 1, 1, 1, 1], np.float32)
     assert row_sums(costs, np.array([0, 1, 5])).tolist() == [1 << 25, 4]
+
+
+def test_many_texts_are_counted_in_little_memory():
+    rng = random.Random(3)
+    texts = [_said(rng, "aa", 500) for _ in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"label": ["aa", "bb"] * 500, "text": texts})
+    tracemalloc.start()
+    counted = sum(sum(found.column("n").to_pylist()) for found in gram_counts([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == sum(map(len, texts)) > 3_000_000
+    assert peak < 40 << 20
