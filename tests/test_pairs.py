@@ -71,6 +71,12 @@ def test_lsh_pairs_are_exact_and_find_near_duplicates(spark):
     assert sum(k in got for k in close) >= 0.9 * len(close)
 
 
+def test_lsh_candidates_are_measured_in_the_join_that_finds_them(spark):
+    plan = pairs.lsh_candidate_pairs(_random_log(spark))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line and "(_key#" in line]
+    assert joins and all("array_intersect" in line for line in joins)
+
+
 def test_connected_components_match_union_find(spark):
     log = _random_log(spark, seed=3)
     sets = _sets(log)
