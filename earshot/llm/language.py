@@ -138,6 +138,26 @@ def learn_languages(labelled: DataFrame, documents_each: int = 2000) -> Language
     return LanguageModel({x: ContextTree(gram[lang == x], n[lang == x]) for x in sorted(set(lang))})
 
 
+def scored_rows(batches: Iterator[pa.RecordBatch], model: LanguageModel, text_at: int) -> Iterator[pa.RecordBatch]:
+    """The rows with language and score in place of their last column, which tells whether a text has a letter.
+
+    Few rows leave at a time, since a whole batch of texts takes much memory on its way back.
+    """
+    names = np.array([*model.languages, UNDETERMINED], object)
+    for batch in batches:
+        for row, body, offsets in steps(batch.column(text_at)):
+            rows = batch.slice(row, len(offsets) - 1)
+            at, score = np.full(rows.num_rows, len(names) - 1), np.zeros(rows.num_rows)
+            if model.languages:
+                bits = model.bits(body, offsets)
+                letters = rows.column(rows.num_columns - 1).to_numpy(zero_copy_only=False)
+                at = np.where(letters, bits.argmin(1), at)
+                share = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
+                score = np.where(letters, share, score)
+            found = [*rows.columns[:-1], pa.array(names[at], pa.string()), pa.array(score)]
+            yield pa.RecordBatch.from_arrays(found, names=[*rows.schema.names[:-1], "lang", "score"])
+
+
 def predict_language(documents: DataFrame, model: LanguageModel, label: str = "lang_pred", score: str = "score") -> DataFrame:
     """``documents`` with the language of each whole text and how sure that is.
 
@@ -148,30 +168,13 @@ def predict_language(documents: DataFrame, model: LanguageModel, label: str = "l
     """
     kept = documents.drop(label, score)
     columns = kept.columns
-    text_at, width = columns.index("text"), len(columns)
+    text_at = columns.index("text")
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = sent.value
-        names = np.array([*own.languages, UNDETERMINED], object)
-        for batch in batches:
-            best, sure = [np.zeros(0, np.int64)], [np.zeros(0)]
-            for _, body, offsets in steps(batch.column(text_at)) if own.languages else ():
-                bits = own.bits(body, offsets)
-                best.append(bits.argmin(1))
-                sure.append(1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1))
-            at, p = (np.concatenate(x) for x in (best, sure))
-            letters = batch.column(width).to_numpy(zero_copy_only=False)
-            if not own.languages:
-                at, p, letters = np.zeros(len(letters), np.int64), np.zeros(len(letters)), np.zeros(len(letters), bool)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *batch.columns[:width],
-                    pa.array(names[np.where(letters, at, len(names) - 1)], pa.string()),
-                    pa.array(np.where(letters, p, 0.0)),
-                ],
-                names=[*columns, label, score],
-            )
+        for found in scored_rows(batches, sent.value, text_at):
+            yield found.rename_columns([*columns, label, score])
+        pa.default_memory_pool().release_unused()  # the worker process lives on
 
     letters = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
     schema = kept.withColumns({label: F.lit("").cast("string"), score: F.lit(0.0)}).schema

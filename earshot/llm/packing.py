@@ -60,6 +60,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, sequence_tokens: int = SE
                     ],
                     names=["doc_id", "start", "length", "ids", "doc_tokens"],
                 )
+        pa.default_memory_pool().release_unused()  # the worker process lives on
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from earshot.llm.language import UNDETERMINED, gram_counts, learn_languages, predict_language
+from earshot.llm.language import UNDETERMINED, LanguageModel, gram_counts, learn_languages, predict_language, scored_rows
 from earshot.llm.textbuf import row_sums
 
 # Made-up languages that share their letters but not their order.
@@ -51,3 +51,12 @@ def test_many_texts_are_counted_in_little_memory():
     tracemalloc.stop()
     assert counted == sum(map(len, texts)) > 3_000_000
     assert peak < 40 << 20
+
+
+def test_scored_texts_leave_a_few_at_a_time():
+    texts = ["a made-up text " * 100] * 2000 + [None, ""]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(2002)), "text": texts, "letters": [True] * 2000 + [False] * 2})
+    found = list(scored_rows([batch], LanguageModel({}), 1))
+    assert [i for part in found for i in part.column("id").to_pylist()] == list(range(2002))
+    assert {x for part in found for x in part.column("lang").to_pylist()} == {UNDETERMINED}
+    assert max(part.nbytes for part in found) < 1 << 19 < batch.nbytes
