listening_sessions: join days only through sessions at midnight

Symptom: Sessions shuffled almost three times the bytes of the play log and read the log twice.
Evidence: Over 0.06 GB of plays, 180 MB were written to shuffles and 180 MB read; every session was sent on by listener, with its artists, and then once more for a join with the artist counts.
Fix: Only sessions within the pause of midnight can go on in another day, so only they are brought together by listener; all others are final after the first shuffle, and artists are counted without a join.
Effect: at 1 GB of input CPU 513 -> 380 s, shuffle 1.93 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.20 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 839 -> 520 MB; at 6 GB of input CPU 1969 -> 1114 s, shuffle 11.81 -> 3.12 GB, spill 0.14 -> 0.00 GB, read 1.96 -> 1.22 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1443 -> 1107 MB; with hot keys, at 1 GB of input CPU 440 -> 297 s, shuffle 1.79 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.21 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 805 -> 721 MB.

@@ -25,35 +25,41 @@ def listening_sessions(listens: DataFrame, pause: timedelta = timedelta(minutes=
 
     Plays without a time are ignored; listeners are told apart by their exact
     id.  Each day of a listener is first cut by itself, so a heavy listener is
-    spread over tasks; the days are joined through their sessions, of which
-    there are no more than pauses fit into the log's time span.
+    spread over tasks.  Only sessions within ``pause`` of midnight can go on in
+    another day, so only they are brought together by listener and joined.
+    Artists of plays without a listener id are not counted.
     """
     longest = pause // timedelta(microseconds=1)
-    timed = listens.where(F.col("played_at").isNotNull()).select("user_id", "played_at", "artist", F.unix_micros("played_at").alias("_at"))
+    timed = listens.where(F.col("played_at").isNotNull()).select("user_id", "artist", F.unix_micros("played_at").alias("_at"))
     timed = timed.withColumn("_day", _utc_day("_at"))
 
     in_day = Window.partitionBy("user_id", "_day").orderBy("_at")
     opens = F.coalesce(F.col("_at") - F.lag("_at").over(in_day) > longest, F.lit(True))
     first = F.max(F.when(F.col("_opens"), F.col("_at"))).over(in_day)
     by_day = timed.withColumn("_opens", opens).withColumn("_first", first).groupBy("user_id", "_day", "_first").agg(
-        F.min("played_at").alias("started_at"),
-        F.max("played_at").alias("last_played_at"),
-        F.max("_at").alias("_last"),
-        F.count(F.lit(1)).alias("plays"),
-        F.collect_set("artist").alias("_artists"),
+        F.max("_at").alias("_last"), F.count(F.lit(1)).alias("plays"), F.collect_set("artist").alias("_artists")
     )
+    since_midnight, to_midnight = F.pmod("_first", F.lit(MICROS_PER_DAY)), MICROS_PER_DAY - F.pmod("_last", F.lit(MICROS_PER_DAY))
+    at_midnight = (since_midnight < longest) | (to_midnight <= longest)
+    whole = by_day.where(~at_midnight).select("user_id", "_first", "_last", "plays", F.size("_artists").cast("bigint").alias("artists"))
 
     in_order = Window.partitionBy("user_id").orderBy("_first")
     goes_on = F.col("_first") - F.lag("_last").over(in_order) <= longest
     start = F.max(F.when(~F.coalesce("_goes_on", F.lit(False)), F.col("_first"))).over(in_order)
-    joined = by_day.withColumn("_goes_on", goes_on).withColumn("_start", start)
-    sessions = joined.groupBy("user_id", "_start").agg(
-        F.min("started_at").alias("started_at"), F.max("last_played_at").alias("last_played_at"), F.sum("plays").alias("plays")
+    parts = by_day.where(at_midnight).withColumn("_goes_on", goes_on).withColumn("_start", start)
+    # One row per artist of a part; the first one counts the part's plays.
+    names = parts.select("user_id", "_start", "_last", "plays", F.posexplode_outer("_artists").alias("_nth", "_artist"))
+    joined = names.groupBy("user_id", F.col("_start").alias("_first")).agg(
+        F.max("_last").alias("_last"),
+        F.sum(F.when(F.coalesce("_nth", F.lit(0)) == 0, F.col("plays"))).alias("plays"),
+        F.count_distinct("_artist").alias("artists"),
     )
-    names = joined.select("user_id", "_start", F.explode("_artists").alias("_artist")).distinct()
-    artists = names.groupBy("user_id", "_start").agg(F.count(F.lit(1)).alias("artists"))
-    return sessions.join(artists, ["user_id", "_start"], "left").select(
-        "user_id", "started_at", "last_played_at", "plays", F.coalesce("artists", F.lit(0)).cast("bigint").alias("artists")
+    return whole.unionByName(joined).select(
+        "user_id",
+        F.timestamp_micros("_first").alias("started_at"),
+        F.timestamp_micros("_last").alias("last_played_at"),
+        "plays",
+        F.when(F.col("user_id").isNull(), F.lit(0)).otherwise(F.col("artists")).alias("artists"),
     )
 
 

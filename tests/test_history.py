@@ -63,6 +63,28 @@ def test_sessions(spark, zone, minutes):
     assert Counter((r[0], utc(r[1]), utc(r[2]), r[3], r[4]) for r in got) == _sessions(rows, pause)
 
 
+def test_sessions_over_midnight(spark, zone):
+    half, step = timedelta(minutes=30), timedelta(microseconds=1)
+    midnight = datetime(2009, 1, 2, tzinfo=timezone.utc)
+    rows = [("just", midnight - half, "A"), ("just", midnight, "B"), ("late", midnight - half - step, "A"), ("late", midnight, "B")]
+    rows += [("end", midnight - step, "A"), ("end", midnight + half - step, "A"), ("apart", midnight - step, "A"), ("apart", midnight + half, "A")]
+    rows += [("days", midnight + i * half, f"artist {i % 7}") for i in range(150)]
+    rows += [("noon", midnight + timedelta(hours=12), "A"), ("noon", midnight + timedelta(hours=12), None)]
+    frame = history.listening_sessions(_listens(spark, rows))
+    utc = lambda t: t.astimezone(timezone.utc)
+    assert Counter((r[0], utc(r[1]), utc(r[2]), r[3], r[4]) for r in frame.collect()) == _sessions(rows, half)
+    # Days are joined from their sessions at midnight alone, so the other sessions are final after one shuffle.
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Union") == 1
+
+
+def test_sessions_without_listener_id(spark):
+    noon = datetime(2009, 1, 1, 12, tzinfo=timezone.utc)
+    rows = [(None, noon, "A"), (None, noon, "B"), (None, noon + timedelta(hours=12), "A")]
+    listens = _listens(spark, rows + [("", noon, "A")])
+    assert sorted((r.user_id or "", r.plays, r.artists) for r in history.listening_sessions(listens).collect()) == [("", 1, 0), ("", 1, 1), ("", 2, 0)]
+
+
 def test_chart(spark, zone):
     rows = _log() + [("u", START + timedelta(days=7 * (i % 5), hours=i), f"artist {i % 23}") for i in range(700)]
     weeks = defaultdict(Counter)
