@@ -195,8 +195,6 @@ def top_similar_artists_within(listens: DataFrame, k: int = 10, max_distance: fl
     # Of a near group's artists, only so many are listed as the nearer ones leave places for.
     named = near.join(names.select(F.col("id").alias("near"), F.col("artist").alias("neighbor"), "_nth"), "near")
     named = named.where(F.col("_nth") <= k - F.col("nearer"))
-    # The artists of a list come from all partitions, so lists begun there would stay short and take more room than rows.
-    named = named.select("id", "distance", "neighbor").repartition("id")
     listed = F.slice(F.array_sort(F.collect_list(F.struct("distance", "neighbor"))), 1, k + 1).alias("_listed")
     # All members of a group share its list, each without itself.
     lists = members.join(named.groupBy("id").agg(listed), "id")
